@@ -1,0 +1,28 @@
+"""Broadcast of dimension tables.
+
+File-backed dimensions (the zone lookup, weather, search interest, holidays)
+are left to Spark's statistics-based join selection: the optimizer broadcasts
+a side whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
+and falls back to a shuffled sort-merge join above it, and adaptive execution
+revisits the choice with the sizes observed at run time. ``broadcast_if_small``
+is for derived tables whose size the optimizer cannot estimate well.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A derived dimension up to this many rows is shipped to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows, so the check stays cheap for
+    a large input; above the limit the join falls back to a shuffled join that
+    adaptive execution can still convert or split for skew.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
