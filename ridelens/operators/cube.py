@@ -8,7 +8,7 @@ rows) is combined map-side before it crosses the network.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +38,17 @@ def cube_aggs() -> list[Column]:
     ]
 
 
-def trip_cube(trips: DataFrame, zones: DataFrame, mapping: Mapping[str, str] = C.PROVIDERS) -> DataFrame:
+def trip_cube(
+    trips: DataFrame, zones: DataFrame, mapping: Mapping[str, str] = C.PROVIDERS, by: Sequence[str] = ()
+) -> DataFrame:
     """Reduce trip rows (NaN already NULL) to the hourly cube.
 
-    Keys: request_date, Borough, request_hour, day_of_week, provider. Rows with
-    no request time are dropped; ``trip_count`` counts non-null miles.
+    Keys: request_date, Borough, request_hour, day_of_week, provider, after any
+    extra leading keys ``by`` (such as source_file for per-file partials). Rows
+    with no request time are dropped; ``trip_count`` counts non-null miles.
     """
     prepared = attach_borough(kept_trips(trips, mapping), zones)
-    return prepared.groupBy(*C.CUBE_KEYS).agg(*cube_aggs())
+    return prepared.groupBy(*by, *C.CUBE_KEYS).agg(*cube_aggs())
 
 
 def merge_cubes(cubes: DataFrame) -> DataFrame:
@@ -66,11 +69,11 @@ def cube_totals(cube: DataFrame, focus: str = C.FOCUS, rival: str = C.RIVAL) ->
     )
 
 
-def zone_counts(trip_zones: DataFrame, mapping: Mapping[str, str] = C.PROVIDERS) -> DataFrame:
-    """Rows per (PULocationID, provider) over tracked-provider trips with a pickup zone."""
-    kept = decode_providers(trip_zones.select("hvfhs_license_num", "PULocationID"), mapping)
+def zone_counts(trip_zones: DataFrame, mapping: Mapping[str, str] = C.PROVIDERS, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per (PULocationID, provider), after extra keys ``by``, over tracked trips with a pickup zone."""
+    kept = decode_providers(trip_zones.select(*by, "hvfhs_license_num", "PULocationID"), mapping)
     kept = kept.filter(F.col("PULocationID").isNotNull())
-    return kept.groupBy(*C.ZONE_KEYS).agg(F.count(F.lit(1)).alias("trip_count"))
+    return kept.groupBy(*by, *C.ZONE_KEYS).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
 def name_zones(counts: DataFrame, zones: DataFrame) -> DataFrame:
@@ -80,7 +83,9 @@ def name_zones(counts: DataFrame, zones: DataFrame) -> DataFrame:
     """
     dim = zones.select(F.col("LocationID"), F.col("Borough").alias("_borough"), F.col("Zone").alias("_zone"))
     joined = counts.join(dim, counts["PULocationID"] == dim["LocationID"], "left")
+    extra = [c for c in counts.columns if c not in (*C.ZONE_KEYS, "trip_count")]
     return joined.select(
+        *extra,
         "PULocationID",
         "provider",
         F.col("trip_count").cast("bigint").alias("trip_count"),

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from ridelens import constants as C
 from ridelens.operators import cube as cube_ops
 from ridelens.sources.tables import Tables
-from ridelens.storage import read_table, run_location
+from ridelens.storage import materialize, read_table, run_location
 
 LEDGER_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType(), False), T.StructField("version", T.LongType(), False)]
@@ -100,12 +100,24 @@ def file_order(trips: DataFrame) -> list[str]:
     return [r.source_file for r in trips.select("source_file").distinct().orderBy("source_file").collect()]
 
 
-def apply_files(store: FileLedgerStore, trips: DataFrame, partial_of: Callable[[DataFrame], DataFrame], repeat_last: bool = True) -> DataFrame:
-    """Apply each file of ``trips`` in name order (and the last once more) and return the stored table."""
+def apply_files(
+    store: FileLedgerStore, trips: DataFrame, partial_of: Callable[[DataFrame], DataFrame], repeat_last: bool = True
+) -> DataFrame:
+    """Apply each file of ``trips`` in name order (and the last once more) and return the stored table.
+
+    Files the ledger does not hold yet are reduced in one scan, grouped by
+    source file as well as by key, and that small per-file table is stored;
+    each application then merges one file's rows of it into the stored table.
+    """
     names = file_order(trips)
-    order = names + names[-1:] if repeat_last else names
-    for name in order:
-        store.apply(name, partial_of(trips.filter(F.col("source_file") == name)))
+    pending = [n for n in names if n not in store.applied()]
+    if pending:
+        fresh = trips.filter(F.col("source_file").isin(*pending))
+        partials = materialize(partial_of(fresh), "file_partials")
+        order = pending + names[-1:] if repeat_last else pending
+        for name in order:
+            part = partials.filter(F.col("source_file") == name).drop("source_file")
+            store.apply(name, part)
     out = store.current()
     if out is None:
         raise ValueError("no trip files to apply")
@@ -136,7 +148,7 @@ def cube_monthly_upsert(spark: SparkSession, tables_dir: str, store_root: str |
     t = Tables(spark, tables_dir)
     zones = t.zones()
     store = cube_store(spark, store_root or run_location(spark, "trip_cube_store"))
-    return apply_files(store, t.trips(), lambda rows: cube_ops.trip_cube(rows, zones))
+    return apply_files(store, t.trips(), lambda rows: cube_ops.trip_cube(rows, zones, by=("source_file",)))
 
 
 def zone_summary_upsert(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -150,6 +162,6 @@ def zone_summary_upsert(spark: SparkSession, tables_dir: str, store_root: str |
     trips = t.trips().select("hvfhs_license_num", "PULocationID", "source_file")
 
     def partial(rows: DataFrame) -> DataFrame:
-        return cube_ops.name_zones(cube_ops.zone_counts(rows), zones)
+        return cube_ops.name_zones(cube_ops.zone_counts(rows, by=("source_file",)), zones)
 
     return apply_files(store, trips, partial)

@@ -9,6 +9,7 @@ Spark's formatting functions.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,18 +59,35 @@ REFRESH_REPORTS = {
 }
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Rebuild the stored aggregates and every report; return (report, rows, path) per report."""
+def dashboard_refresh(spark: SparkSession, tables_dir: str, out: str | None = None, parallelism: int = 8) -> DataFrame:
+    """Rebuild the stored aggregates and every report; return (report, rows, path) per report.
+
+    The raw trips are reduced once (cube and zone summary); the reports then
+    read only the stored aggregates. Report jobs are small and independent, so
+    up to ``parallelism`` of them are submitted at once to keep the cluster busy.
+    """
     out = out or run_location(spark, "dashboard_refresh")
     cube = build_trip_cube(spark, tables_dir, posixpath.join(out, "trip_cube"))
     summary = build_zone_summary(spark, tables_dir, posixpath.join(out, "zone_summary"))
     ws = Workspace(spark, tables_dir, cube=cube, zone_summary=summary)
-    parts = []
-    for name, job in REFRESH_REPORTS.items():
+    # Build the shared period plan once, before the report threads start.
+    ws.period()
+
+    def write(name: str):
         path = posixpath.join(out, "reports", name)
-        job(spark, tables_dir, ws).write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        parts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows", F.lit(path).alias("path")))
+        df = REFRESH_REPORTS[name](spark, tables_dir, ws)
+        df.write.mode("overwrite").parquet(path)
+        return name, path, df.schema
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        written = list(pool.map(write, REFRESH_REPORTS))
+    parts = [
+        spark.read.schema(schema)
+        .parquet(path)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("report"), "rows", F.lit(path).alias("path"))
+        for name, path, schema in written
+    ]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

@@ -1,8 +1,8 @@
 """Shared inputs of the runnable jobs.
 
 A ``Workspace`` binds a session to one tables folder. The trip cube is built
-from raw trips at most once per workspace and materialised to checkpoint
-storage, so every report plan over it (including the scalar subquery of the
+from raw trips at most once per workspace and written as a table in the
+shared checkpoint folder, so every report plan over it (including the scalar subquery of the
 reporting period) reads the small stored aggregate rather than rescanning trips.
 """
 
@@ -42,7 +42,7 @@ class Workspace:
     def cube(self) -> DataFrame:
         """The hourly cube over all trip rows, materialised once."""
         if self._cube is None:
-            self._cube = materialize(cube_ops.trip_cube(self.tables.trips(), self.tables.zones()))
+            self._cube = materialize(cube_ops.trip_cube(self.tables.trips(), self.tables.zones()), "trip_cube")
         return self._cube
 
     def scope(self, boroughs: Sequence[str] | None = C.BOROUGHS, provider: str | None = C.FOCUS) -> DataFrame:

@@ -37,14 +37,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(scratch_root(spark))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to reliable checkpoint storage and continue from the stored copy.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` as a table in the shared checkpoint folder and continue from the stored copy.
 
     Cuts the lineage of a small aggregate that several later plans read, so
-    the raw scan behind it runs once and a lost executor does not recompute it.
+    the raw scan behind it runs once and a lost executor does not recompute
+    it. Writing the table is a single job; ``DataFrame.checkpoint`` would run
+    the plan a second time to save an unpersisted result.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def input_key(path: str) -> str:
