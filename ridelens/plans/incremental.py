@@ -105,7 +105,8 @@ def apply_files(
 ) -> DataFrame:
     """Apply each file of ``trips`` in name order (and the last once more) and return the stored table.
 
-    Files the ledger does not hold yet are reduced in one scan, grouped by
+    ``partial_of`` reduces trip rows to a partial aggregate that keeps
+    ``source_file`` as its leading key. Files the ledger does not hold yet are reduced in one scan, grouped by
     source file as well as by key, and that small per-file table is stored;
     each application then merges one file's rows of it into the stored table.
     """

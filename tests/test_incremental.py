@@ -38,7 +38,7 @@ def test_cube_upsert_resumes_without_repeating(spark, scratch):
     # A new run over the same store picks up after the files its ledger holds.
     resumed = incremental.cube_store(spark, root)
     assert set(resumed.applied()) == set(names[:5])
-    got = incremental.apply_files(resumed, trips, lambda rows: cube_ops.trip_cube(rows, zones))
+    got = incremental.apply_files(resumed, trips, lambda rows: cube_ops.trip_cube(rows, zones, by=("source_file",)))
     want = cube_ops.trip_cube(trips, zones).select(*got.columns)
     assert diff(_rows(got), _rows(want)) is None
     assert sorted(resumed.applied().values()) == list(range(1, len(names) + 1))
