@@ -75,8 +75,7 @@ def change_pct(cur: str | Column, prev: str | Column) -> Column:
 def change_label(pct: str | Column, suffix: str = "% WoW", digits: int = 1) -> Column:
     """Signed percent text such as '+10.0% WoW'; 'N/A' when pct is NULL."""
     p = _col(pct)
-    rounded = F.round(p, digits)
-    body = F.format_string(f"%.{digits}f", rounded)
+    body = F.format_string(f"%.{digits}f", p)
     sign = F.when(p >= 0, F.lit("+")).otherwise(F.lit(""))
     return F.when(p.isNull(), F.lit("N/A")).otherwise(F.concat(sign, body, F.lit(suffix)))
 

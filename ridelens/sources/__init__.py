@@ -1,6 +1,6 @@
-"""Readers for trip files and the small reference inputs."""
+"""Readers for trip files and the small dimension inputs."""
 
-from ridelens.sources.reference import (
+from ridelens.sources.dimensions import (
     clean_zone_lookup,
     holiday_calendar,
     read_holidays,

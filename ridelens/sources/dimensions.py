@@ -1,4 +1,4 @@
-"""Readers for the small reference inputs: zones, shapes, weather, search interest, holidays.
+"""Readers for the small dimension inputs: zones, shapes, weather, search interest, holidays.
 
 Each input is small and fixed-size (it does not grow with trip volume), so the
 operators join it by broadcast after checking its row count.
@@ -139,13 +139,21 @@ def weather_daily(responses: DataFrame) -> DataFrame:
     return latest.select("date", "v.precip_mm", "v.temp_c", "v.snow_cm")
 
 
-def read_weather(spark: SparkSession, path: str) -> DataFrame:
+def read_weather(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
     """Daily weather (date, precip_mm, temp_c, snow_cm) from saved responses.
 
-    Accepts saved API responses as JSON documents or a Parquet archive of them.
+    Accepts a Parquet archive of responses, or saved JSON responses: one
+    document per file (a file, folder or glob ending in .json), or one per
+    line with ``json_lines``. A response without ``fetched_at`` is dated by
+    its file's modification time.
     """
     if _is_text(path, ".json"):
-        responses = spark.read.schema(WEATHER_RESPONSE_SCHEMA).option("multiLine", True).json(path)
+        reader = spark.read.schema(WEATHER_RESPONSE_SCHEMA)
+        if not json_lines:
+            reader = reader.option("multiLine", True)
+        raw = reader.json(path)
+        saved = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+        responses = raw.select(F.coalesce("fetched_at", saved).alias("fetched_at"), "daily")
     else:
         responses = spark.read.parquet(path).select("fetched_at", "daily")
     return weather_daily(responses)

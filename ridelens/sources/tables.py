@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.sources import reference, trips
+from ridelens.sources import dimensions, trips
 
 TRIPS = "fhvhv_trips"
 ZONES = "taxi_zones"
@@ -44,16 +44,16 @@ class Tables:
         return trips.scan_trip_zones(self.spark, self.path(TRIPS))
 
     def zones(self) -> DataFrame:
-        return reference.read_zone_lookup(self.spark, self.path(ZONES))
+        return dimensions.read_zone_lookup(self.spark, self.path(ZONES))
 
     def shapes(self) -> DataFrame:
-        return reference.read_zone_shapes(self.spark, self.path(SHAPES))
+        return dimensions.read_zone_shapes(self.spark, self.path(SHAPES))
 
     def weather(self) -> DataFrame:
-        return reference.read_weather(self.spark, self.path(WEATHER))
+        return dimensions.read_weather(self.spark, self.path(WEATHER))
 
     def search(self) -> DataFrame:
-        return reference.read_search_interest(self.spark, self.path(SEARCH))
+        return dimensions.read_search_interest(self.spark, self.path(SEARCH))
 
     def holidays(self) -> DataFrame:
-        return reference.read_holidays(self.spark, self.path(HOLIDAYS))
+        return dimensions.read_holidays(self.spark, self.path(HOLIDAYS))

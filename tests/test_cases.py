@@ -13,7 +13,7 @@ from ridelens.operators import cube as cube_ops
 from ridelens.operators import demand, market, trend
 from ridelens.operators.period import reporting_period
 from ridelens.operators.quality import fare_per_mile_capped
-from ridelens.sources.reference import clean_zone_lookup, weather_daily
+from ridelens.sources.dimensions import clean_zone_lookup, weather_daily
 from ridelens.sources.trips import TRIP_SCHEMA, clean_trips
 
 D = dt.date
