@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelens import constants as C
 from ridelens.operators.prepare import attach_borough, decode_providers, wait_seconds
@@ -60,16 +61,37 @@ def trip_quarantine(raw_trips: DataFrame, mapping: Mapping[str, str] = C.PROVIDE
 def duplicate_report(all_columns: DataFrame) -> DataFrame:
     """Per trip file: rows, distinct rows and extra copies of exactly repeated rows.
 
-    Rows are compared on every column; grouping treats NULL as equal to NULL
-    and NaN as equal to NaN. The first aggregate shuffles rows by their full
-    value, so copies meet in one task whichever files or partitions they came from.
+    Rows are compared on every column; NULL equals NULL and NaN equals NaN.
+    A first aggregate counts rows per (source_file, 64-bit hash of the whole
+    row): it shuffles two columns and combines map-side, and a row whose hash
+    occurs once is certainly unique. Only rows sharing a hash (true copies or
+    rare collisions) are then grouped on their full value, so the result is
+    exact while the wide shuffle covers only candidate rows.
     """
     cols = all_columns.columns
-    groups = all_columns.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return groups.groupBy("source_file").agg(
-        F.sum("_copies").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-    ).withColumn("extra_copies", F.col("rows") - F.col("distinct_rows"))
+    # -0.0 + 0.0 is 0.0, so values that group together also hash together.
+    norm = [
+        (F.col(c) + F.lit(0.0)) if isinstance(all_columns.schema[c].dataType, (T.DoubleType, T.FloatType)) else F.col(c)
+        for c in cols
+    ]
+    hashed = all_columns.withColumn("_h", F.xxhash64(*norm))
+    per_hash = hashed.groupBy("source_file", "_h").agg(F.count(F.lit(1)).alias("_n"))
+    files = per_hash.groupBy("source_file").agg(
+        F.sum("_n").cast("bigint").alias("rows"), F.count_if(F.col("_n") == 1).alias("_single")
+    )
+    shared = per_hash.filter(F.col("_n") > 1).select("source_file", "_h")
+    candidates = hashed.join(shared, ["source_file", "_h"], "left_semi").drop("_h")
+    repeated = (
+        candidates.groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("_distinct"))
+    )
+    out = files.join(repeated, "source_file", "left")
+    distinct = (F.col("_single") + F.coalesce(F.col("_distinct"), F.lit(0))).cast("bigint")
+    return out.select(
+        "source_file", "rows", distinct.alias("distinct_rows"), (F.col("rows") - distinct).alias("extra_copies")
+    )
 
 
 def raw_fare_per_mile(trips: DataFrame, min_miles: float = 0.1) -> DataFrame:
