@@ -131,7 +131,7 @@ def fare_per_mile_cap_approx(trips: DataFrame, q: float = 0.99, by: str = "sourc
     """Approximate per-file ``q`` percentile of fare per mile, one sketch pass, no sort."""
     vals = raw_fare_per_mile(decode_providers(trips))
     s = approx_quantiles(vals, [by], "raw", [q], accuracy)
-    return s.select(by, "n", F.col("_q")[0].alias("cap"))
+    return s.select(by, F.col("n").alias("n_values"), F.col("_q")[0].alias("cap"))
 
 
 def wait_time_quantiles(

@@ -7,7 +7,13 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from ridelens.operators.prepare import attach_borough, decode_providers, wait_seconds
+from ridelens.operators.quality import fare_per_mile_cap_approx, raw_fare_per_mile, wait_time_quantiles
 from ridelens.operators.quantiles import approx_quantiles, exact_percentile
+from ridelens.sources.tables import Tables
+from tests.conftest import tables
 
 
 def _groups():
@@ -50,3 +56,32 @@ def test_approx_quantile_rank_bound(spark):
             target = p * (n - 1)
             assert q in vals
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_fare_cap_approx_rank_bound(spark):
+    trips = Tables(spark, tables("sf0.01")).trips()
+    got = {r.source_file: (r.n_values, r.cap) for r in fare_per_mile_cap_approx(trips).collect()}
+    vals = raw_fare_per_mile(decode_providers(trips)).filter("raw IS NOT NULL").groupBy("source_file")
+    exact = {r.source_file: sorted(r.v) for r in vals.agg(F.collect_list("raw").alias("v")).collect()}
+    assert set(got) == set(exact)
+    for f, v in exact.items():
+        n, cap = got[f]
+        assert n == len(v)
+        lo, hi = np.searchsorted(v, cap, "left"), np.searchsorted(v, cap, "right") - 1
+        target = 0.99 * (n - 1)
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_wait_quantiles_rank_bound(spark):
+    t = Tables(spark, tables("odd"))
+    got = {(r.Borough, r.provider): (r.n, r.p50, r.p90) for r in wait_time_quantiles(t.trips(), t.zones()).collect()}
+    kept = decode_providers(t.trips()).filter("request_datetime IS NOT NULL AND pickup_datetime IS NOT NULL")
+    kept = attach_borough(kept.withColumn("wait", wait_seconds()), t.zones())
+    exact = {(r.Borough, r.provider): sorted(r.v) for r in kept.groupBy("Borough", "provider").agg(F.collect_list("wait").alias("v")).collect()}
+    assert set(got) == set(exact)
+    for k, v in exact.items():
+        n, p50, p90 = got[k]
+        assert n == len(v)
+        for p, q in ((0.5, p50), (0.9, p90)):
+            lo, hi = np.searchsorted(v, q, "left"), np.searchsorted(v, q, "right") - 1
+            assert lo - 0.01 * n <= p * (n - 1) <= hi + 0.01 * n
