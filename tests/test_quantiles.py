@@ -82,6 +82,8 @@ def test_wait_quantiles_rank_bound(spark):
     for k, v in exact.items():
         n, p50, p90 = got[k]
         assert n == len(v)
+        # Half a rank is the closest any single value can be when p * (n - 1) falls between two ranks.
+        tol = max(0.01 * n, 0.5)
         for p, q in ((0.5, p50), (0.9, p90)):
             lo, hi = np.searchsorted(v, q, "left"), np.searchsorted(v, q, "right") - 1
-            assert lo - 0.01 * n <= p * (n - 1) <= hi + 0.01 * n
+            assert lo - tol <= p * (n - 1) <= hi + tol
