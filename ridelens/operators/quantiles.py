@@ -28,17 +28,34 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 10_000
 
 
+# Groups with fewer values than this take the exact nearest-rank value instead of the sketch.
+SMALL_GROUP = 1000
+
+
 def approx_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Exact non-null count ``n`` and approximate quantiles per group.
+    """Exact non-null count ``n`` and, in ``_q``, one value of the group per probability.
 
-    Each quantile is a value of the group whose rank is within ``n / accuracy``
-    of the requested rank.
+    Each value's 0-based rank is within ``n / accuracy`` (plus one rank, as the
+    sketch aims at p * n) of p * (n - 1). Groups with fewer than
+    ``SMALL_GROUP`` values, where one rank matters, take the value at the
+    nearest rank to p * (n - 1) from a window over that group alone.
     """
     v = F.col(value)
-    return df.filter(v.isNotNull()).groupBy(*by).agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(v, list(probs), accuracy).alias("_q"),
+    vals = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
+    sketch = vals.groupBy(*by).agg(
+        F.count("_v").alias("n"),
+        F.percentile_approx("_v", list(probs), accuracy).alias("_approx"),
+    )
+    small = sketch.filter(F.col("n") < SMALL_GROUP).select(*by, "n")
+    ranked = vals.join(small, list(by), "inner").withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*by).orderBy("_v")) - 1
+    )
+    targets = [F.round((F.col("n") - 1) * F.lit(p)).cast("bigint") for p in probs]
+    exact = ranked.groupBy(*by).agg(
+        F.array(*[F.min(F.when(F.col("_r") == t, F.col("_v"))) for t in targets]).alias("_exact")
     )
+    out = sketch.join(exact, list(by), "left")
+    return out.select(*by, "n", F.coalesce(F.col("_exact"), F.col("_approx")).alias("_q"))
 
 
 def exact_percentile(df: DataFrame, by: Sequence[str], value: str, p: float, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
