@@ -46,7 +46,9 @@ def approx_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequen
         F.count("_v").alias("n"),
         F.percentile_approx("_v", list(probs), accuracy).alias("_approx"),
     )
-    small = sketch.filter(F.col("n") < SMALL_GROUP).select(*by, "n")
+    # One row per group (callers group per trip file or per borough and provider),
+    # so the list of small groups is broadcast rather than shuffling every value.
+    small = F.broadcast(sketch.filter(F.col("n") < SMALL_GROUP).select(*by, "n"))
     ranked = vals.join(small, list(by), "inner").withColumn(
         "_r", F.row_number().over(Window.partitionBy(*by).orderBy("_v")) - 1
     )
