@@ -51,11 +51,24 @@ def trip_cube(
     return prepared.groupBy(*by, *C.CUBE_KEYS).agg(*cube_aggs())
 
 
+def merge_partials(parts: Sequence[DataFrame] | DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Union partial aggregates (skipping none) and add every other column per key.
+
+    Measures keep their types; the union is by column name.
+    """
+    frames = [parts] if isinstance(parts, DataFrame) else list(parts)
+    if not frames:
+        raise ValueError("no partial aggregates to merge")
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    measures = [c for c in union.columns if c not in keys]
+    return union.groupBy(*keys).agg(*[F.sum(m).cast(union.schema[m].dataType).alias(m) for m in measures])
+
+
 def merge_cubes(cubes: DataFrame) -> DataFrame:
     """Collapse a union of partial cubes to one row per key by adding measures."""
-    return cubes.groupBy(*C.CUBE_KEYS).agg(
-        *[F.sum(m).cast(cubes.schema[m].dataType).alias(m) for m in C.CUBE_MEASURES]
-    )
+    return merge_partials(cubes.select(*C.CUBE_KEYS, *C.CUBE_MEASURES), C.CUBE_KEYS)
 
 
 def cube_totals(cube: DataFrame, focus: str = C.FOCUS, rival: str = C.RIVAL) -> DataFrame:

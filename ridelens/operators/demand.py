@@ -6,6 +6,8 @@ to small dated dimensions; the fits are single-pass aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,12 +41,29 @@ def season_of(d: Column) -> Column:
     )
 
 
+def weather_classes(df: DataFrame, date: str = "request_date", snow_cm: float = C.SNOW_THRESHOLD_CM) -> DataFrame:
+    """Add season (by month), rain ('Rainy' above 0 mm, 'Dry' at 0) and is_snow (above ``snow_cm``)."""
+    precip = F.col("precip_mm")
+    return df.withColumns(
+        {
+            "season": season_of(F.col(date)),
+            "rain": F.when(precip > 0, F.lit("Rainy")).when(precip.isNotNull(), F.lit("Dry")),
+            "is_snow": F.col("snow_cm") > snow_cm,
+        }
+    )
+
+
+def join_weather(daily: DataFrame, weather: DataFrame, require: Sequence[str] = ("temp_c", "precip_mm")) -> DataFrame:
+    """Inner-join daily rows to the day's weather and drop rows missing any ``require`` value."""
+    j = daily.join(weather, daily["request_date"] == weather["date"], "inner").drop("date")
+    return j.dropna(subset=list(require)) if require else j
+
+
 def daily_weather_rides(daily: DataFrame, weather: DataFrame, period: DataFrame, snow_cm: float = C.SNOW_THRESHOLD_CM) -> DataFrame:
     """Daily rides joined with that day's weather inside the reporting span, with weather classes."""
     period = period_row(period)
-    w = weather.filter(in_span("date", period))
-    j = daily.join(w, daily["request_date"] == w["date"], "inner")
-    precip = F.col("precip_mm")
+    j = join_weather(daily, weather.filter(in_span("date", period)), require=())
+    j = weather_classes(j, snow_cm=snow_cm)
     return j.select(
         "request_date",
         dow_label(F.weekday("request_date")).alias("dow"),
@@ -52,9 +71,9 @@ def daily_weather_rides(daily: DataFrame, weather: DataFrame, period: DataFrame,
         "precip_mm",
         "temp_c",
         "snow_cm",
-        season_of(F.col("request_date")).alias("season"),
-        F.when(precip > 0, F.lit("Rainy")).when(precip.isNotNull(), F.lit("Dry")).alias("rain"),
-        (F.col("snow_cm") > snow_cm).alias("is_snow"),
+        "season",
+        "rain",
+        "is_snow",
     )
 
 

@@ -86,6 +86,15 @@ def zone_volume(summary: DataFrame, boroughs: Sequence[str] = C.BOROUGHS, focus:
     return z.select("LocationID", "Zone", "Borough", "trip_count")
 
 
+def attach_zone_shapes(df: DataFrame, shapes: DataFrame, key: str = "LocationID") -> DataFrame:
+    """Pair zone rows with their boundary geometry (JSON text); zones without a shape drop.
+
+    ``shapes`` is one row per zone, a fixed-size dimension the optimizer broadcasts by size.
+    """
+    s = shapes.select(F.col("LocationID").alias(key), "geometry")
+    return df.join(s, key, "inner")
+
+
 def borough_share(cube: DataFrame) -> DataFrame:
     """Each provider's percent of its borough's whole-period rides."""
     g = cube.groupBy("Borough", "provider").agg(F.sum("trip_count").cast("bigint").alias("trip_count"))

@@ -121,6 +121,54 @@ def kpi_change_by_borough(cube: DataFrame, period: DataFrame) -> DataFrame:
     return _kpi_rows(sums, ("Borough",)).select("Borough", "metric", "cur", "prev", "pct")
 
 
+def calendar_buckets(df: DataFrame, date: str = "request_date") -> DataFrame:
+    """Add week (Monday), month (first day), month_str ('Mar 2025'), day_of_week (Monday 0) and dow ('Mon')."""
+    d = F.col(date)
+    return df.withColumns(
+        {
+            "week": week_start(d),
+            "month": month_start(d),
+            "month_str": month_label(month_start(d)),
+            "day_of_week": F.weekday(d),
+            "dow": dow_label(F.weekday(d)),
+        }
+    )
+
+
+def weekday_hour_grid(df: DataFrame, value: str, wide: bool = False) -> DataFrame:
+    """Complete a (day_of_week, request_hour, value) table to all 168 cells, gaps as 0.
+
+    Rows are labelled 'Mon'..'Sun'. With ``wide`` the result has one row per
+    weekday and one column per hour ("0".."23"), pivoted on explicit values.
+    """
+    cells = df.select("day_of_week", "request_hour", F.col(value).alias("_v"))
+    g = hour_grid(df.sparkSession).join(cells, ["day_of_week", "request_hour"], "left")
+    g = g.select("day_of_week", dow_label("day_of_week").alias("dow"), "request_hour", F.coalesce("_v", F.lit(0)).alias(value))
+    if not wide:
+        return g
+    return g.groupBy("day_of_week", "dow").pivot("request_hour", list(range(24))).agg(F.first(value))
+
+
+def order_report(df: DataFrame, keys: Sequence[str | Column], categories: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """Add a 1-based ``position`` ordering a small result by ``keys``.
+
+    A key named in ``categories`` sorts by its place in the given list (for
+    example boroughs, weekdays or segments in report order); other keys sort
+    ascending with nulls last. Every column is a final tie-break, so the order
+    is total.
+    """
+    categories = categories or {}
+    order = []
+    for k in keys:
+        if isinstance(k, str) and k in categories:
+            labels = F.array(*[F.lit(x) for x in categories[k]])
+            order.append(F.asc_nulls_last(F.array_position(labels, F.col(k))))
+        else:
+            order.append(F.asc_nulls_last(k) if isinstance(k, str) else k)
+    order += [F.asc_nulls_last(c) for c in df.columns]
+    return rank_within(df, [], order)
+
+
 def hour_grid(spark: SparkSession, boroughs: Sequence[str] | None = None) -> DataFrame:
     """Every weekday-hour cell (168 rows), per borough when ``boroughs`` is given."""
     cells = spark.range(7 * 24).select(

@@ -216,8 +216,7 @@ def zone_share(spark: SparkSession, tables_dir: str, ws: Workspace | None = None
 def zone_share_map(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """zone_share rows with their zone boundary geometry."""
     ws = _ws(spark, tables_dir, ws)
-    shapes = ws.tables.shapes().select(F.col("LocationID").alias("PULocationID"), "geometry")
-    return market.zone_share(ws.zone_summary()).join(shapes, "PULocationID", "inner")
+    return market.attach_zone_shapes(market.zone_share(ws.zone_summary()), ws.tables.shapes(), "PULocationID")
 
 
 def zone_volume(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
@@ -228,8 +227,7 @@ def zone_volume(spark: SparkSession, tables_dir: str, ws: Workspace | None = Non
 def zone_volume_map(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """zone_volume rows with their zone boundary geometry."""
     ws = _ws(spark, tables_dir, ws)
-    shapes = ws.tables.shapes().select("LocationID", "geometry")
-    return market.zone_volume(ws.zone_summary()).join(shapes, "LocationID", "inner")
+    return market.attach_zone_shapes(market.zone_volume(ws.zone_summary()), ws.tables.shapes(), "LocationID")
 
 
 def top_zones_by_borough(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
