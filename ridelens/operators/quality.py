@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens import constants as C
-from ridelens.operators.prepare import attach_borough, decode_providers, wait_seconds
+from ridelens.operators.prepare import attach_borough, decode_providers, provider_of, wait_seconds
 from ridelens.operators.quantiles import DEFAULT_ACCURACY, approx_quantiles, cap_column, exact_percentile
 
 # Month of a trip file, from names ending in '_YYYY-MM.parquet'.
@@ -35,6 +35,40 @@ def file_load_report(raw_trips: DataFrame, mapping: Mapping[str, str] = C.PROVID
     )
 
 
+def late_row_report(trips: DataFrame, mapping: Mapping[str, str] = C.PROVIDERS) -> DataFrame:
+    """Kept rows filed under a month other than their request month, per file and request month.
+
+    ``months_off`` is the request month minus the file month (negative for
+    late rows, which revise an earlier month of the stored cube when the file
+    is applied). ``cube_trips`` counts those rows with miles, as the cube does.
+    """
+    kept = decode_providers(trips, mapping).filter(F.col("request_datetime").isNotNull())
+    file_month = F.to_date(F.concat(F.regexp_extract("source_file", FILE_MONTH_PATTERN, 1), F.lit("-01")))
+    kept = kept.withColumns({"file_month": file_month, "request_month": F.trunc(F.to_date("request_datetime"), "month")})
+    off = kept.filter(F.col("file_month") != F.col("request_month"))
+    g = off.groupBy("source_file", "file_month", "request_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("trip_miles").alias("cube_trips")
+    )
+    months = (F.year("request_month") - F.year("file_month")) * 12 + F.month("request_month") - F.month("file_month")
+    return g.withColumn("months_off", months.cast("int"))
+
+
+def zone_hourly_wait(trips: DataFrame, mapping: Mapping[str, str] = C.PROVIDERS) -> DataFrame:
+    """Average pickup wait per pickup zone, weekday (Monday 0), request hour and provider.
+
+    Trips need a request time, a pickup time and a pickup zone; a negative
+    wait counts as 0. One row per cell with trips; at most zones x 168 x providers rows.
+    """
+    kept = decode_providers(trips, mapping).filter(
+        F.col("request_datetime").isNotNull() & F.col("pickup_datetime").isNotNull() & F.col("PULocationID").isNotNull()
+    )
+    ts = F.col("request_datetime")
+    g = kept.groupBy(
+        "PULocationID", F.weekday(ts).alias("day_of_week"), F.hour(ts).alias("request_hour"), "provider"
+    ).agg(F.count(F.lit(1)).alias("trips"), F.sum(wait_seconds()).alias("wait_sum"))
+    return g.withColumn("avg_wait_min", F.col("wait_sum") / F.col("trips") / 60.0)
+
+
 QUARANTINE_COLUMNS = (
     "hvfhs_license_num",
     "request_datetime",
@@ -134,6 +168,20 @@ def fare_per_mile_cap_approx(trips: DataFrame, q: float = 0.99, by: str = "sourc
     return s.select(by, F.col("n").alias("n_values"), F.col("_q")[0].alias("cap"))
 
 
+def fare_per_mile_by_borough(trips: DataFrame, zones: DataFrame, q: float = 0.99, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Mean capped fare per mile per borough label, provider and request month.
+
+    Values are capped at their file's exact ``q`` percentile first, so one
+    file's outliers do not move a month's figure. Trips need a request time.
+    """
+    capped = fare_per_mile_capped(trips, q, "source_file", accuracy).filter(F.col("request_datetime").isNotNull())
+    capped = attach_borough(capped.withColumn("provider", provider_of(F.col("hvfhs_license_num"))), zones)
+    g = capped.groupBy("Borough", "provider", F.trunc(F.to_date("request_datetime"), "month").alias("month")).agg(
+        F.count("fare_per_mile").alias("n"), F.avg("fare_per_mile").alias("avg_fare_per_mile")
+    )
+    return g.filter(F.col("n") > 0)
+
+
 def wait_time_quantiles(
     trips: DataFrame, zones: DataFrame, probs: tuple[float, float] = (0.5, 0.9), accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:

@@ -130,3 +130,19 @@ def wait_time_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFram
     t = Tables(spark, tables_dir)
     return quality.wait_time_quantiles(t.trips(), t.zones())
 
+
+
+def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept rows filed under another month than their request month, per file and request month."""
+    return quality.late_row_report(Tables(spark, tables_dir).trips())
+
+
+def zone_hourly_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average pickup wait per pickup zone, weekday, hour and provider."""
+    return quality.zone_hourly_wait(Tables(spark, tables_dir).trips())
+
+
+def fare_per_mile_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean fare per mile, capped per file at the exact 99th percentile, per borough, provider and month."""
+    t = Tables(spark, tables_dir)
+    return quality.fare_per_mile_by_borough(t.trips(), t.zones())

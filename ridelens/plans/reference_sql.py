@@ -272,6 +272,38 @@ FARE_PER_MILE_CAPPED = (
 FROM fpm f LEFT JOIN caps c ON f.source_file = c.source_file"""
 )
 
+LATE_ROW_REPORT = (
+    _with(CTE_TRIPS, CTE_KEPT)
+    + r"""SELECT source_file, file_month, request_month, count(*) AS rows, count(trip_miles) AS cube_trips,
+  CAST((year(request_month) - year(file_month)) * 12 + month(request_month) - month(file_month) AS INTEGER) AS months_off
+FROM (
+  SELECT *, CAST(regexp_extract(source_file, '_(\d{4}-\d{2})\.parquet$', 1) || '-01' AS DATE) AS file_month,
+    CAST(date_trunc('month', CAST(request_datetime AS DATE)) AS DATE) AS request_month
+  FROM kept WHERE request_datetime IS NOT NULL
+) WHERE file_month <> request_month
+GROUP BY 1, 2, 3"""
+)
+
+ZONE_HOURLY_WAIT = (
+    _with(CTE_TRIPS, CTE_KEPT)
+    + f"""SELECT PULocationID, CAST(isodow(request_datetime) - 1 AS INTEGER) AS day_of_week,
+  CAST(hour(request_datetime) AS INTEGER) AS request_hour, provider, count(*) AS trips, sum({_WAIT}) AS wait_sum,
+  sum({_WAIT}) / count(*) / 60 AS avg_wait_min
+FROM kept WHERE request_datetime IS NOT NULL AND pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
+)
+
+FARE_PER_MILE_BY_BOROUGH = (
+    _with(CTE_TRIPS, CTE_ZONES, CTE_KEPT, _FPM)
+    + """SELECT coalesce(z.Borough, 'Unknown') AS Borough, f.provider,
+  CAST(date_trunc('month', CAST(f.request_datetime AS DATE)) AS DATE) AS month,
+  count(CASE WHEN f.raw > c.cap THEN c.cap ELSE f.raw END) AS n,
+  avg(CASE WHEN f.raw > c.cap THEN c.cap ELSE f.raw END) AS avg_fare_per_mile
+FROM fpm f LEFT JOIN caps c ON f.source_file = c.source_file LEFT JOIN zones z ON f.PULocationID = z.LocationID
+WHERE f.request_datetime IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(CASE WHEN f.raw > c.cap THEN c.cap ELSE f.raw END) > 0"""
+)
+
 # ---- operations --------------------------------------------------------------------
 
 REPORTING_PERIOD = _with(*_BASE, CTE_PERIOD) + "SELECT * FROM period"
@@ -821,6 +853,9 @@ def reference_queries() -> dict[str, str]:
         "trip_quarantine": TRIP_QUARANTINE,
         "duplicate_trip_report": DUPLICATE_TRIP_REPORT,
         "fare_per_mile_capped": FARE_PER_MILE_CAPPED,
+        "late_row_report": LATE_ROW_REPORT,
+        "zone_hourly_wait": ZONE_HOURLY_WAIT,
+        "fare_per_mile_by_borough": FARE_PER_MILE_BY_BOROUGH,
         "reporting_period": REPORTING_PERIOD,
         "daily_metrics": DAILY_METRICS,
         "daily_metrics_by_borough": DAILY_METRICS_BY_BOROUGH,
