@@ -77,9 +77,13 @@ def daily_weather_rides(daily: DataFrame, weather: DataFrame, period: DataFrame,
     )
 
 
-def line_fit(df: DataFrame, x: str, y: str, min_n: int = 2) -> DataFrame:
-    """One-row least-squares fit of y on x; no row with fewer than ``min_n`` pairs."""
-    return df.agg(*line_fit_aggs(x, y)).filter(F.col("n") >= min_n).select(*FIT_COLUMNS)
+def line_fit(df: DataFrame, x: str, y: str, min_n: int = 2, by: Sequence[str] = ()) -> DataFrame:
+    """Least-squares fit of y on x per series ``by`` (one row without ``by``).
+
+    Series with fewer than ``min_n`` finite pairs give no row. All series are
+    fitted in one aggregate.
+    """
+    return df.groupBy(*by).agg(*line_fit_aggs(x, y)).filter(F.col("n") >= min_n).select(*by, *FIT_COLUMNS)
 
 
 def temperature_effect(rides_weather: DataFrame, weak_r2: float = C.WEAK_R2) -> DataFrame:

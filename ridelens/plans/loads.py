@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import cube as cube_ops
 from ridelens.operators import quality
+from ridelens.sources.stored import store_cube, store_zone_summary
 from ridelens.sources.tables import Tables
 from ridelens.storage import store_table, table_location
 
@@ -66,7 +67,7 @@ def build_trip_cube(spark: SparkSession, tables_dir: str, out: str | None = None
     """
     t = Tables(spark, tables_dir)
     out = out or table_location(spark, tables_dir, "trip_cube")
-    cube = store_table(cube_ops.trip_cube(t.trips(), t.zones()), out)
+    cube = store_cube(cube_ops.trip_cube(t.trips(), t.zones()), out)
     audit = store_table(cube_ops.cube_totals(cube), out.rstrip("/") + "_audit")
     _report("trip cube", audit)
     return cube
@@ -76,7 +77,7 @@ def build_zone_summary(spark: SparkSession, tables_dir: str, out: str | None = N
     """Count tracked trips per pickup zone from a two-column scan, name the zones and store the summary."""
     t = Tables(spark, tables_dir)
     out = out or table_location(spark, tables_dir, "zone_summary")
-    summary = store_table(cube_ops.zone_summary(t.trip_zones(), t.zones()), out)
+    summary = store_zone_summary(cube_ops.zone_summary(t.trip_zones(), t.zones()), out)
     audit = store_table(cube_ops.zone_totals(summary), out.rstrip("/") + "_audit")
     _report("zone summary", audit)
     return summary

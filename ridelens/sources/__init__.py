@@ -12,7 +12,14 @@ from ridelens.sources.dimensions import (
     shapes_table,
     weather_daily,
 )
-from ridelens.sources.stored import CUBE_SCHEMA, ZONE_SUMMARY_SCHEMA, load_cube, load_zone_summary
+from ridelens.sources.stored import (
+    CUBE_SCHEMA,
+    ZONE_SUMMARY_SCHEMA,
+    load_cube,
+    load_zone_summary,
+    store_cube,
+    store_zone_summary,
+)
 from ridelens.sources.tables import Tables
 from ridelens.sources.trips import TRIP_COLUMNS, TRIP_SCHEMA, clean_trips, read_trip_files, scan_trip_zones, scan_trips
 
@@ -21,6 +28,8 @@ __all__ = [
     "ZONE_SUMMARY_SCHEMA",
     "load_cube",
     "load_zone_summary",
+    "store_cube",
+    "store_zone_summary",
     "TRIP_COLUMNS",
     "TRIP_SCHEMA",
     "Tables",

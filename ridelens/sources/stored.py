@@ -45,3 +45,15 @@ def load_cube(spark: SparkSession, path: str) -> DataFrame:
 def load_zone_summary(spark: SparkSession, path: str) -> DataFrame:
     """The stored zone summary with its declared types."""
     return spark.read.schema(ZONE_SUMMARY_SCHEMA).parquet(path)
+
+
+def store_cube(cube: DataFrame, path: str) -> DataFrame:
+    """Write the cube at ``path``, replacing the previous one, and read it back typed."""
+    cube.select(*CUBE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+    return load_cube(cube.sparkSession, path)
+
+
+def store_zone_summary(summary: DataFrame, path: str) -> DataFrame:
+    """Write the zone summary at ``path``, replacing the previous one, and read it back typed."""
+    summary.select(*ZONE_SUMMARY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+    return load_zone_summary(summary.sparkSession, path)

@@ -64,3 +64,14 @@ def test_stored_cube_round_trip(spark, scratch):
     back = load_cube(spark, path)
     assert dict(back.dtypes)["request_date"] == "date"
     assert diff([tuple(r) for r in back.collect()], [tuple(r) for r in cube.select(*back.columns).collect()]) is None
+
+
+def test_line_fit_per_series(spark):
+    from ridelens.operators.demand import line_fit
+
+    df = spark.createDataFrame(
+        [("a", 0.0, 1.0), ("a", 1.0, 3.0), ("a", 2.0, 5.0), ("b", 0.0, 2.0), ("b", 1.0, 1.0), ("c", 0.0, 1.0)],
+        "s string, x double, y double",
+    )
+    got = {r.s: (r.n, r.slope, r.intercept) for r in line_fit(df, "x", "y", by=["s"]).collect()}
+    assert got == {"a": (3, 2.0, 1.0), "b": (2, -1.0, 2.0)}
