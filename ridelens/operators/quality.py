@@ -30,7 +30,7 @@ def file_load_report(raw_trips: DataFrame, mapping: Mapping[str, str] = C.PROVID
         F.count(F.lit(1)).alias("rows"),
         F.count_if(kept).alias("kept_rows"),
         F.count_if(kept & req.isNull()).alias("null_request_rows"),
-        F.count_if(kept & req.isNotNull() & (F.date_format(req, "yyyy-MM") != file_month)).alias("off_month_rows"),
+        F.count_if(kept & req.isNotNull() & (F.date_format(F.to_date(req), "yyyy-MM") != file_month)).alias("off_month_rows"),
         F.count_if(kept & req.isNotNull() & miles.isNotNull() & ~F.isnan(miles)).alias("cube_trips"),
     )
 

@@ -282,3 +282,17 @@ def test_weather_latest_response_wins(spark):
     )
     got = {r.date: (r.precip_mm, r.temp_c, r.snow_cm) for r in weather_daily(responses).collect()}
     assert got == {D(2025, 12, 1): (1.0, 5.0, 0.0), D(2025, 12, 2): (None, 7.0, None)}
+
+
+def test_cube_ignores_the_session_time_zone(spark, nine):
+    trips, zones = nine
+    want = {tuple(r) for r in cube_ops.trip_cube(trips, zones).collect()}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {tuple(r) for r in cube_ops.trip_cube(trips, zones).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == want
+    # The wait across the spring clock change is wall-clock time (64 minutes).
+    assert any(r[3] == 6 and r[8] == 3840.0 for r in got)
