@@ -36,3 +36,11 @@ def test_duplicates_match_brute_force(spark):
         distinct = len({_key(r) for r in mine})
         want[f] = (len(mine), distinct, len(mine) - distinct)
     assert got == want == {"f1": (8, 5, 3), "f2": (4, 2, 2)}
+
+
+def test_duplicates_fall_back_to_full_rows(spark):
+    rows = [("f", i % 3, float(i % 2)) for i in range(12)]
+    df = spark.createDataFrame(rows, "source_file string, a long, b double")
+    narrow = {r.source_file: tuple(r)[1:] for r in duplicate_report(df).collect()}
+    wide = {r.source_file: tuple(r)[1:] for r in duplicate_report(df, broadcast_rows=0).collect()}
+    assert narrow == wide == {"f": (12, 6, 6)}
