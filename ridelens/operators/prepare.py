@@ -28,8 +28,13 @@ def decode_providers(trips: DataFrame, mapping: Mapping[str, str] = C.PROVIDERS)
 
 
 def wait_seconds(request: str = "request_datetime", pickup: str = "pickup_datetime") -> Column:
-    """Pickup minus request in seconds, floored at 0; NULL when either is NULL."""
-    d = F.timestamp_diff("MICROSECOND", F.col(request), F.col(pickup)) / F.lit(1e6)
+    """Pickup minus request in seconds, floored at 0; NULL when either is NULL.
+
+    The difference of two wall-clock timestamps is a day-time interval, taken
+    as seconds with microseconds; no time zone is involved, so a wait across a
+    clock change is wall-clock time.
+    """
+    d = (F.col(pickup) - F.col(request)).cast("interval second").cast("decimal(20,6)").cast("double")
     return F.when(d < 0, F.lit(0.0)).otherwise(d)
 
 
