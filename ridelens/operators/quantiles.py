@@ -15,7 +15,9 @@ holds every distinct value of a group in memory:
 
 A group whose band fails the proof in step 2 (the sketch's error bound makes
 this rare) is answered by Spark's exact ``percentile`` aggregate, so results
-are always exact.
+are always exact. The per-group bounds are stored after step 2 (one small row
+per group), so that pass runs once and the fallback scan is planned only when
+a group needs it.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.storage import materialize
+
 DEFAULT_ACCURACY = 10_000
 
 
@@ -88,8 +92,13 @@ def exact_percentile(df: DataFrame, by: Sequence[str], value: str, p: float, acc
         F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
         F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_band"),
     )
-    proof = sketch.join(counts, list(by), "inner").withColumn(
-        "_ok", (F.col("_below") <= F.col("_k0")) & (F.col("_k1") < F.col("_below") + F.col("_band"))
+    # One row per group, stored so that the passes above run once and the
+    # fallback below runs only when some group's bracket fails.
+    proof = materialize(
+        sketch.join(counts, list(by), "inner").withColumn(
+            "_ok", (F.col("_below") <= F.col("_k0")) & (F.col("_k1") < F.col("_below") + F.col("_band"))
+        ),
+        "percentile_bounds",
     )
     good = F.broadcast(proof.filter("_ok").select(*by, "_lo", "_hi", "_below", "_k0", "_k1", "_pos", "n"))
     band = vals.join(good, list(by), "inner").filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
@@ -105,8 +114,10 @@ def exact_percentile(df: DataFrame, by: Sequence[str], value: str, p: float, acc
     exact = picked.select(
         *by, "n", (F.col("_v0") + (F.col("_pos") - F.col("_k0")) * (F.col("_v1") - F.col("_v0"))).alias("cap")
     )
-    failed = F.broadcast(proof.filter(~F.col("_ok")).select(*by))
-    fallback = vals.join(failed, list(by), "inner").groupBy(*by).agg(
+    failed = proof.filter(~F.col("_ok")).select(*by)
+    if failed.limit(1).count() == 0:
+        return exact
+    fallback = vals.join(F.broadcast(failed), list(by), "inner").groupBy(*by).agg(
         F.count("_v").alias("n"), F.percentile("_v", p).alias("cap")
     )
     return exact.unionByName(fallback)
