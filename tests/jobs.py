@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-from ridelens.plans import incremental, loads, refresh, reports, streams
-
-MODULES = (loads, reports, incremental, streams, refresh)
+from ridelens.plans import find_job
 
 
 def job(name: str):
-    for m in MODULES:
-        fn = getattr(m, name, None)
-        if callable(fn):
-            return fn
-    raise KeyError(name)
+    return find_job(name)
