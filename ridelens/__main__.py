@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files ridelens.zip -m ridelens kpi_change s3://bucket/rides --show 10
+    spark-submit --py-files ridelens.zip ridelens/__main__.py kpi_change s3://bucket/rides --show 10
     python -m ridelens build_trip_cube /data/rides --out /data/derived/trip_cube
 
 The job's result is shown (``--show``) and/or written as Parquet (``--out``).
