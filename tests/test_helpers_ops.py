@@ -75,3 +75,25 @@ def test_line_fit_per_series(spark):
     )
     got = {r.s: (r.n, r.slope, r.intercept) for r in line_fit(df, "x", "y", by=["s"]).collect()}
     assert got == {"a": (3, 2.0, 1.0), "b": (2, -1.0, 2.0)}
+
+
+def test_command_line_runner(spark, scratch, capsys):
+    from ridelens.__main__ import main
+
+    out = os.path.join(scratch, "kpi")
+    main(["kpi_change", tables("sf0.001"), "--out", out, "--show", "4"])
+    assert spark.read.parquet(out).count() == 4
+    assert "% WoW" in capsys.readouterr().out
+
+
+def test_reports_over_a_stored_cube(spark, scratch):
+    from ridelens.plans import reports
+    from ridelens.plans.workspace import Workspace
+    from ridelens.sources.stored import store_cube
+
+    folder = tables("sf0.001")
+    t = Tables(spark, folder)
+    stored = store_cube(cube_ops.trip_cube(t.trips(), t.zones()), os.path.join(scratch, "cube"))
+    from_stored = reports.kpi_change(spark, folder, Workspace(spark, folder, cube=stored))
+    from_raw = reports.kpi_change(spark, folder)
+    assert diff([tuple(r) for r in from_stored.collect()], [tuple(r) for r in from_raw.collect()]) is None
