@@ -29,11 +29,6 @@ from ridelens.operators import cube as cube_ops
 from ridelens.sources.tables import Tables
 from ridelens.storage import materialize, read_table, run_location
 
-LEDGER_SCHEMA = T.StructType(
-    [T.StructField("source_file", T.StringType(), False), T.StructField("version", T.LongType(), False)]
-)
-
-
 class FileLedgerStore:
     """A stored aggregate updated one source file at a time, with an applied-file ledger."""
 
@@ -53,7 +48,9 @@ class FileLedgerStore:
 
     def ledger(self) -> DataFrame:
         led = read_table(self.spark, self.ledger_path)
-        return led if led is not None else self.spark.createDataFrame([], LEDGER_SCHEMA)
+        if led is not None:
+            return led
+        return self.spark.range(0).select(F.lit("").alias("source_file"), F.lit(0).cast("bigint").alias("version"))
 
     def applied(self) -> dict[str, int]:
         """Applied files and the version each produced (one small row per file).
@@ -88,9 +85,11 @@ class FileLedgerStore:
         merged = self.merge(combined)
         merged.write.mode("overwrite").parquet(self.version_path(version))
         self._schema = merged.schema
-        self.spark.createDataFrame([(source_file, version)], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.ledger_path
+        # Built on the JVM side (no Python rows to ship), one small file per commit.
+        entry = self.spark.range(1).select(
+            F.lit(source_file).alias("source_file"), F.lit(version).cast("bigint").alias("version")
         )
+        entry.write.mode("append").parquet(self.ledger_path)
         applied[source_file] = version
         return True
 
