@@ -96,15 +96,19 @@ def name_zones(counts: DataFrame, zones: DataFrame) -> DataFrame:
     """
     dim = zones.select(F.col("LocationID"), F.col("Borough").alias("_borough"), F.col("Zone").alias("_zone"))
     joined = counts.join(dim, counts["PULocationID"] == dim["LocationID"], "left")
-    extra = [c for c in counts.columns if c not in (*C.ZONE_KEYS, "trip_count")]
+    keys = (*C.ZONE_KEYS, "trip_count")
+    extra = [c for c in counts.columns if c not in keys and c != "LocationID"]
+    leading = [c for c in extra if counts.columns.index(c) < counts.columns.index("PULocationID")]
+    trailing = [c for c in extra if c not in leading]
     return joined.select(
-        *extra,
+        *leading,
         "PULocationID",
         "provider",
         F.col("trip_count").cast("bigint").alias("trip_count"),
         "LocationID",
         F.coalesce("_borough", F.lit(C.UNKNOWN)).alias("Borough"),
         F.coalesce("_zone", F.lit(C.UNKNOWN)).alias("Zone"),
+        *trailing,
     )
 
 

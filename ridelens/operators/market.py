@@ -12,6 +12,7 @@ from ridelens import constants as C
 from ridelens.functions.columns import month_start, ratio, week_start
 from ridelens.operators.operations import hour_grid, with_averages
 from ridelens.operators.period import in_window, period_row
+from ridelens.operators.cube import name_zones
 from ridelens.operators.prepare import decode_providers
 
 
@@ -207,3 +208,20 @@ def zone_change(trips: DataFrame, period: DataFrame) -> DataFrame:
     )
     g = g.filter((F.col("cur") > 0) | (F.col("prev") > 0))
     return g.withColumn("pct", ratio(F.col("cur") - F.col("prev"), "prev", 100.0))
+
+
+def zone_airport_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Airport-fee trips as a percent of rides per pickup zone and provider, with zone names.
+
+    Counts every tracked trip row with a pickup zone, as the zone summary does;
+    a positive airport fee marks an airport trip.
+    """
+    kept = decode_providers(trips).filter(F.col("PULocationID").isNotNull())
+    g = kept.groupBy("PULocationID", "provider").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(F.col("airport_fee") > 0).alias("airport_trips")
+    )
+    named = name_zones(g.withColumnRenamed("trips", "trip_count"), zones).withColumnRenamed("trip_count", "trips")
+    return named.select(
+        "PULocationID", "provider", "Borough", "Zone", "trips", "airport_trips",
+        ratio("airport_trips", "trips", 100.0).alias("airport_pct"),
+    )

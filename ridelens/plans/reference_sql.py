@@ -691,6 +691,16 @@ FROM (
 )"""
 )
 
+AIRPORT_TRIP_SHARE_BY_ZONE = (
+    _with(CTE_TRIPS, CTE_ZONES, CTE_KEPT)
+    + """SELECT c.PULocationID, c.provider, coalesce(z.Borough, 'Unknown') AS Borough, coalesce(z.Zone, 'Unknown') AS Zone,
+  c.trips, c.airport_trips, c.airport_trips / c.trips * 100 AS airport_pct
+FROM (
+  SELECT PULocationID, provider, count(*) AS trips, count(*) FILTER (WHERE airport_fee > 0) AS airport_trips
+  FROM kept WHERE PULocationID IS NOT NULL GROUP BY 1, 2
+) c LEFT JOIN zones z ON c.PULocationID = z.LocationID"""
+)
+
 ZONE_CHANGE = (
     _with(*_BASE, CTE_PERIOD)
     + """SELECT PULocationID, provider, cur, prev, (cur - prev) / NULLIF(prev, 0) * 100 AS pct FROM (
@@ -891,6 +901,7 @@ def reference_queries() -> dict[str, str]:
         "top_zones_by_borough": TOP_ZONES_BY_BOROUGH,
         "zone_weekly_share": ZONE_WEEKLY_SHARE,
         "zone_change": ZONE_CHANGE,
+        "airport_trip_share_by_zone": AIRPORT_TRIP_SHARE_BY_ZONE,
         "daily_weather_rides": DAILY_WEATHER_RIDES,
         "weather_gaps": WEATHER_GAPS,
         "temperature_effect": TEMPERATURE_EFFECT,

@@ -240,6 +240,12 @@ def zone_weekly_share(spark: SparkSession, tables_dir: str, ws: Workspace | None
     return market.zone_weekly_share(_ws(spark, tables_dir, ws).tables.trips())
 
 
+def airport_trip_share_by_zone(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Airport-fee trips as a percent of rides per pickup zone and provider."""
+    ws = _ws(spark, tables_dir, ws)
+    return market.zone_airport_share(ws.tables.trips(), ws.tables.zones())
+
+
 def zone_change(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Trips per pickup zone and provider, current against previous window."""
     ws = _ws(spark, tables_dir, ws)
