@@ -225,3 +225,32 @@ def zone_airport_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "PULocationID", "provider", "Borough", "Zone", "trips", "airport_trips",
         ratio("airport_trips", "trips", 100.0).alias("airport_pct"),
     )
+
+
+def borough_flows(flows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Monthly trips from each pickup borough to each drop-off borough, per provider.
+
+    Trips need a request time; a zone id that is missing, absent from the
+    lookup or without a borough gives 'Unknown' on that side. The trips are
+    reduced to (month, pickup zone, drop-off zone, provider) before the two
+    lookups are joined, so the joins see one row per zone pair.
+    """
+    kept = decode_providers(flows).filter(F.col("request_datetime").isNotNull())
+    pairs = kept.groupBy(
+        month_start(F.to_date("request_datetime")).alias("month"), "PULocationID", "DOLocationID", "provider"
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    pu = zones.select(F.col("LocationID").alias("PULocationID"), F.col("Borough").alias("_pu"))
+    do = zones.select(F.col("LocationID").alias("DOLocationID"), F.col("Borough").alias("_do"))
+    named = pairs.join(pu, "PULocationID", "left").join(do, "DOLocationID", "left")
+    named = named.select(
+        "month",
+        F.coalesce("_pu", F.lit(C.UNKNOWN)).alias("pickup_borough"),
+        F.coalesce("_do", F.lit(C.UNKNOWN)).alias("dropoff_borough"),
+        "provider",
+        "trips",
+    )
+    g = named.groupBy("month", "pickup_borough", "dropoff_borough", "provider").agg(
+        F.sum("trips").cast("bigint").alias("trips")
+    )
+    out_total = F.sum("trips").over(Window.partitionBy("month", "pickup_borough", "provider"))
+    return g.withColumn("share_of_pickups", ratio("trips", out_total, 100.0))

@@ -701,6 +701,22 @@ FROM (
 ) c LEFT JOIN zones z ON c.PULocationID = z.LocationID"""
 )
 
+BOROUGH_FLOWS = (
+    _with(CTE_ZONES)
+    + """SELECT month, pickup_borough, dropoff_borough, provider, trips,
+  trips / sum(trips) OVER (PARTITION BY month, pickup_borough, provider) * 100 AS share_of_pickups
+FROM (
+  SELECT CAST(date_trunc('month', CAST(t.request_datetime AS DATE)) AS DATE) AS month,
+    coalesce(p.Borough, 'Unknown') AS pickup_borough, coalesce(d.Borough, 'Unknown') AS dropoff_borough,
+    CASE t.hvfhs_license_num WHEN 'HV0003' THEN 'Uber' ELSE 'Lyft' END AS provider, count(*) AS trips
+  FROM fhvhv_trips t
+  LEFT JOIN zones p ON t.PULocationID = p.LocationID
+  LEFT JOIN zones d ON t.DOLocationID = d.LocationID
+  WHERE t.hvfhs_license_num IN ('HV0003', 'HV0005') AND t.request_datetime IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+)"""
+)
+
 ZONE_CHANGE = (
     _with(*_BASE, CTE_PERIOD)
     + """SELECT PULocationID, provider, cur, prev, (cur - prev) / NULLIF(prev, 0) * 100 AS pct FROM (
@@ -902,6 +918,7 @@ def reference_queries() -> dict[str, str]:
         "zone_weekly_share": ZONE_WEEKLY_SHARE,
         "zone_change": ZONE_CHANGE,
         "airport_trip_share_by_zone": AIRPORT_TRIP_SHARE_BY_ZONE,
+        "borough_flows": BOROUGH_FLOWS,
         "daily_weather_rides": DAILY_WEATHER_RIDES,
         "weather_gaps": WEATHER_GAPS,
         "temperature_effect": TEMPERATURE_EFFECT,

@@ -246,6 +246,12 @@ def airport_trip_share_by_zone(spark: SparkSession, tables_dir: str, ws: Workspa
     return market.zone_airport_share(ws.tables.trips(), ws.tables.zones())
 
 
+def borough_flows(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Monthly trips between pickup and drop-off boroughs per provider, with each flow's share of pickups."""
+    ws = _ws(spark, tables_dir, ws)
+    return market.borough_flows(ws.tables.trip_flows(), ws.tables.zones())
+
+
 def zone_change(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Trips per pickup zone and provider, current against previous window."""
     ws = _ws(spark, tables_dir, ws)

@@ -43,6 +43,10 @@ class Tables:
         """Licence and pickup zone of every trip row."""
         return trips.scan_trip_zones(self.spark, self.path(TRIPS))
 
+    def trip_flows(self) -> DataFrame:
+        """Licence, request time and pickup and drop-off zones of every trip row."""
+        return trips.scan_trip_flows(self.spark, self.path(TRIPS))
+
     def zones(self) -> DataFrame:
         return dimensions.read_zone_lookup(self.spark, self.path(ZONES))
 

@@ -91,3 +91,16 @@ def scan_trip_zones(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
     """Licence and pickup zone of every trip row: a two-column scan."""
     schema = T.StructType([TRIP_SCHEMA[c] for c in ZONE_SCAN_COLUMNS])
     return spark.read.schema(schema).parquet(*_paths(path))
+
+
+def scan_trip_flows(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Licence, request time and pickup and drop-off zones of every trip row."""
+    schema = T.StructType(
+        [
+            TRIP_SCHEMA["hvfhs_license_num"],
+            TRIP_SCHEMA["request_datetime"],
+            TRIP_SCHEMA["PULocationID"],
+            T.StructField("DOLocationID", T.LongType(), True),
+        ]
+    )
+    return spark.read.schema(schema).parquet(*_paths(path))
