@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridelens import constants as C
 from ridelens.functions.columns import month_start, ratio, week_start
 from ridelens.operators.operations import hour_grid, with_averages
-from ridelens.operators.period import in_window, period_row
+from ridelens.operators.period import tag_periods
 from ridelens.operators.cube import name_zones
 from ridelens.operators.prepare import decode_providers
 
@@ -33,14 +33,13 @@ def provider_share(cube: DataFrame, focus: str = C.FOCUS, rival: str = C.RIVAL)
 
 def share_change(cube: DataFrame, period: DataFrame, focus: str = C.FOCUS, rival: str = C.RIVAL) -> DataFrame:
     """Focus share in the current and previous window (0 for an empty window) and the change in points."""
-    period = period_row(period)
     p = F.col("provider")
+    tag = F.col("period_tag")
 
-    def win(tag: str, who: str) -> Column:
-        inside = in_window("request_date", period, tag) & (p == who)
-        return F.coalesce(F.sum(F.when(inside, F.col("trip_count"))), F.lit(0))
+    def win(which: str, who: str) -> Column:
+        return F.coalesce(F.sum(F.when((tag == which) & (p == who), F.col("trip_count"))), F.lit(0))
 
-    t = cube.filter(F.col("request_date").between(period["prv_start"], period["cur_end"])).agg(
+    t = tag_periods(cube, period).agg(
         win("cur", focus).alias("cf"), win("cur", rival).alias("cr"), win("prv", focus).alias("pf"), win("prv", rival).alias("pr")
     )
     cur = F.coalesce(ratio("cf", F.col("cf") + F.col("cr"), 100.0), F.lit(0.0))
@@ -200,11 +199,11 @@ def zone_weekly_share(trips: DataFrame, focus: str = C.FOCUS, rival: str = C.RIV
 
 def zone_change(trips: DataFrame, period: DataFrame) -> DataFrame:
     """Trips per pickup zone and provider in the current and previous window."""
-    period = period_row(period)
-    z = _zone_trips(trips).filter(F.col("request_date").between(period["prv_start"], period["cur_end"]))
+    tag = F.col("period_tag")
+    z = tag_periods(_zone_trips(trips), period)
     g = z.groupBy("PULocationID", "provider").agg(
-        F.count_if(in_window("request_date", period, "cur")).alias("cur"),
-        F.count_if(in_window("request_date", period, "prv")).alias("prev"),
+        F.count_if(tag == "cur").alias("cur"),
+        F.count_if(tag == "prv").alias("prev"),
     )
     g = g.filter((F.col("cur") > 0) | (F.col("prev") > 0))
     return g.withColumn("pct", ratio(F.col("cur") - F.col("prev"), "prev", 100.0))

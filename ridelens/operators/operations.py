@@ -24,7 +24,7 @@ from ridelens.functions.columns import (
     segment_of_hour,
     week_start,
 )
-from ridelens.operators.period import in_window, period_row
+from ridelens.operators.period import period_row, tag_periods
 
 SUMS = {
     "trips": "trip_count",
@@ -62,10 +62,11 @@ def weekly_metrics(cube: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_averages(w, wait=False, miles=False).select("week", *by, *SUMS, "avg_fare")
 
 
-def _window_sums(period: DataFrame) -> list[Column]:
+def _window_sums() -> list[Column]:
+    """Per-window sums over rows tagged by ``tag_periods``; 0 for an empty window."""
     out = []
     for tag in ("cur", "prv"):
-        inside = in_window("request_date", period, tag)
+        inside = F.col("period_tag") == tag
         for name, src in SUMS.items():
             out.append(F.coalesce(F.sum(F.when(inside, F.col(src))), F.lit(0)).alias(f"{tag}_{name}"))
     return out
@@ -97,9 +98,7 @@ def kpi_change(cube: DataFrame, period: DataFrame) -> DataFrame:
     Four rows with the percent change, its label (e.g. '+10.0% WoW') and the
     display tone, which is inverted for wait time.
     """
-    period = period_row(period)
-    lo, hi = period["prv_start"], period["cur_end"]
-    sums = cube.filter(F.col("request_date").between(lo, hi)).agg(*_window_sums(period))
+    sums = tag_periods(cube, period).agg(*_window_sums())
     rows = _kpi_rows(sums, ())
     return rows.select(
         "metric",
@@ -113,10 +112,8 @@ def kpi_change(cube: DataFrame, period: DataFrame) -> DataFrame:
 
 def kpi_change_by_borough(cube: DataFrame, period: DataFrame) -> DataFrame:
     """kpi_change per Borough that has scope rows."""
-    period = period_row(period)
-    lo, hi = period["prv_start"], period["cur_end"]
     present = cube.select("Borough").distinct()
-    sums = cube.filter(F.col("request_date").between(lo, hi)).groupBy("Borough").agg(*_window_sums(period))
+    sums = tag_periods(cube, period).groupBy("Borough").agg(*_window_sums())
     sums = present.join(sums, "Borough", "left").fillna(0)
     return _kpi_rows(sums, ("Borough",)).select("Borough", "metric", "cur", "prev", "pct")
 
@@ -202,14 +199,13 @@ def demand_heatmap(cube: DataFrame, period: DataFrame, boroughs: Sequence[str] |
 
 def weekday_comparison(cube: DataFrame, period: DataFrame) -> DataFrame:
     """Rides per weekday in the current and previous window; always seven rows."""
-    period = period_row(period)
-    lo, hi = period["prv_start"], period["cur_end"]
+    tag = F.col("period_tag")
     sums = (
-        cube.filter(F.col("request_date").between(lo, hi))
+        tag_periods(cube, period)
         .groupBy("day_of_week")
         .agg(
-            F.sum(F.when(in_window("request_date", period, "cur"), F.col("trip_count"))).alias("cur"),
-            F.sum(F.when(in_window("request_date", period, "prv"), F.col("trip_count"))).alias("prev"),
+            F.sum(F.when(tag == "cur", F.col("trip_count"))).alias("cur"),
+            F.sum(F.when(tag == "prv", F.col("trip_count"))).alias("prev"),
         )
     )
     days = cube.sparkSession.range(7).select(F.col("id").cast("int").alias("day_of_week"))
@@ -234,12 +230,10 @@ def borough_change(cube: DataFrame, period: DataFrame) -> DataFrame:
     Boroughs without current-window rows are absent; ``prev`` is NULL without
     previous-window rows. Ranked ascending by the current value per metric.
     """
-    period = period_row(period)
-    lo, hi = period["prv_start"], period["cur_end"]
-    cur = in_window("request_date", period, "cur")
-    prv = in_window("request_date", period, "prv")
+    cur = F.col("period_tag") == "cur"
+    prv = F.col("period_tag") == "prv"
     g = (
-        cube.filter(F.col("request_date").between(lo, hi))
+        tag_periods(cube, period)
         .groupBy("Borough")
         .agg(
             F.count_if(cur).alias("cur_rows"),
