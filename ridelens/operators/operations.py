@@ -336,3 +336,14 @@ def segment_mix(cube: DataFrame) -> DataFrame:
     total = F.sum("trip_count").over(Window.partitionBy("month")).cast("bigint")
     g = g.withColumn("total", total)
     return g.select("month", "segment", "trip_count", "total", ratio("trip_count", "total", 100.0).alias("share_pct"))
+
+
+def trip_speed_by_hour(cube: DataFrame) -> DataFrame:
+    """Average trip speed per borough, provider, weekday and hour: miles over trip hours, from sums.
+
+    ``avg_mph`` = trip_miles_sum / (trip_time_sum / 3600), NULL when no trip time was recorded.
+    """
+    g = cube.groupBy("Borough", "provider", "day_of_week", "request_hour").agg(
+        F.sum("trip_miles_sum").alias("miles_sum"), F.sum("trip_time_sum").cast("bigint").alias("trip_time_sum")
+    )
+    return g.withColumn("avg_mph", ratio("miles_sum", F.col("trip_time_sum") / 3600.0))

@@ -70,6 +70,33 @@ def zone_hourly_wait(trips: DataFrame, mapping: Mapping[str, str] = C.PROVIDERS)
     return g.withColumn("avg_wait_min", F.col("wait_sum") / F.col("trips") / 60.0)
 
 
+def driver_arrival_wait(arrivals: DataFrame, zones: DataFrame, mapping: Mapping[str, str] = C.PROVIDERS) -> DataFrame:
+    """Wait split into dispatch (request to driver arrival) and boarding (arrival to pickup).
+
+    Per borough label, provider and request hour, over trips with all three
+    times; each part is floored at 0 and averaged as a ratio of sums, in minutes.
+    """
+    kept = decode_providers(arrivals, mapping).filter(
+        F.col("request_datetime").isNotNull() & F.col("on_scene_datetime").isNotNull() & F.col("pickup_datetime").isNotNull()
+    )
+    kept = kept.withColumns(
+        {
+            "_dispatch": wait_seconds("request_datetime", "on_scene_datetime"),
+            "_boarding": wait_seconds("on_scene_datetime", "pickup_datetime"),
+            "request_hour": F.hour("request_datetime"),
+        }
+    )
+    g = attach_borough(kept, zones).groupBy("Borough", "provider", "request_hour").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("_dispatch").alias("dispatch_sum"), F.sum("_boarding").alias("boarding_sum")
+    )
+    return g.withColumns(
+        {
+            "dispatch_min": F.col("dispatch_sum") / F.col("trips") / 60.0,
+            "boarding_min": F.col("boarding_sum") / F.col("trips") / 60.0,
+        }
+    )
+
+
 QUARANTINE_COLUMNS = (
     "hvfhs_license_num",
     "request_datetime",

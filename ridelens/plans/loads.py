@@ -147,3 +147,9 @@ def fare_per_mile_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean fare per mile, capped per file at the exact 99th percentile, per borough, provider and month."""
     t = Tables(spark, tables_dir)
     return quality.fare_per_mile_by_borough(t.trips(), t.zones())
+
+
+def driver_arrival_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wait split into dispatch and boarding minutes per borough label, provider and request hour."""
+    t = Tables(spark, tables_dir)
+    return quality.driver_arrival_wait(t.trip_arrivals(), t.zones())

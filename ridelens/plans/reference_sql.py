@@ -304,6 +304,23 @@ WHERE f.request_datetime IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(CASE WHEN f.raw > c.cap THEN c.cap ELSE f.raw END) > 0"""
 )
 
+DRIVER_ARRIVAL_WAIT = (
+    _with(CTE_ZONES)
+    + """SELECT Borough, provider, request_hour, trips, dispatch_sum, boarding_sum,
+  dispatch_sum / trips / 60 AS dispatch_min, boarding_sum / trips / 60 AS boarding_min
+FROM (
+  SELECT coalesce(z.Borough, 'Unknown') AS Borough,
+    CASE t.hvfhs_license_num WHEN 'HV0003' THEN 'Uber' ELSE 'Lyft' END AS provider,
+    CAST(hour(t.request_datetime) AS INTEGER) AS request_hour, count(*) AS trips,
+    sum(greatest(epoch_us(t.on_scene_datetime) - epoch_us(t.request_datetime), 0) / 1e6) AS dispatch_sum,
+    sum(greatest(epoch_us(t.pickup_datetime) - epoch_us(t.on_scene_datetime), 0) / 1e6) AS boarding_sum
+  FROM fhvhv_trips t LEFT JOIN zones z ON t.PULocationID = z.LocationID
+  WHERE t.hvfhs_license_num IN ('HV0003', 'HV0005') AND t.request_datetime IS NOT NULL
+    AND t.on_scene_datetime IS NOT NULL AND t.pickup_datetime IS NOT NULL
+  GROUP BY 1, 2, 3
+)"""
+)
+
 # ---- operations --------------------------------------------------------------------
 
 REPORTING_PERIOD = _with(*_BASE, CTE_PERIOD) + "SELECT * FROM period"
@@ -502,6 +519,17 @@ WEEKLY_FORECAST_BY_BOROUGH = _with(*_REPORT, CTE_SERIES_TREND) + _FORECAST.forma
     by_b="b.Borough, b.provider,",
 )
 
+TRIP_SPEED_BY_HOUR = (
+    _with(*_REPORT)
+    + """SELECT Borough, provider, day_of_week, request_hour, miles_sum, trip_time_sum,
+  miles_sum / NULLIF(trip_time_sum / 3600.0, 0) AS avg_mph
+FROM (
+  SELECT Borough, provider, day_of_week, request_hour, sum(trip_miles_sum) AS miles_sum,
+    CAST(sum(trip_time_sum) AS BIGINT) AS trip_time_sum
+  FROM both5 GROUP BY 1, 2, 3, 4
+)"""
+)
+
 MONTHLY_VOLUME = (
     _with(*_REPORT)
     + """SELECT CAST(date_trunc('month', request_date) AS DATE) AS month,
@@ -882,6 +910,7 @@ def reference_queries() -> dict[str, str]:
         "late_row_report": LATE_ROW_REPORT,
         "zone_hourly_wait": ZONE_HOURLY_WAIT,
         "fare_per_mile_by_borough": FARE_PER_MILE_BY_BOROUGH,
+        "driver_arrival_wait": DRIVER_ARRIVAL_WAIT,
         "reporting_period": REPORTING_PERIOD,
         "daily_metrics": DAILY_METRICS,
         "daily_metrics_by_borough": DAILY_METRICS_BY_BOROUGH,
@@ -898,6 +927,7 @@ def reference_queries() -> dict[str, str]:
         "weekly_forecast": WEEKLY_FORECAST,
         "rolling_volume_by_borough": ROLLING_VOLUME_BY_BOROUGH,
         "weekly_forecast_by_borough": WEEKLY_FORECAST_BY_BOROUGH,
+        "trip_speed_by_hour": TRIP_SPEED_BY_HOUR,
         "monthly_volume": MONTHLY_VOLUME,
         "monthly_operations": MONTHLY_OPERATIONS,
         "segment_mix": SEGMENT_MIX,

@@ -133,6 +133,11 @@ def weekly_forecast_by_borough(spark: SparkSession, tables_dir: str, ws: Workspa
     return trend.weekly_forecast(_volume_trend(ws.scope(provider=None), ws.period(), by), by=by)
 
 
+def trip_speed_by_hour(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Average trip speed per borough, provider, weekday and hour, five boroughs."""
+    return operations.trip_speed_by_hour(_ws(spark, tables_dir, ws).scope(provider=None))
+
+
 def monthly_volume(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Focus rides per calendar month over every borough label."""
     return operations.monthly_volume(_ws(spark, tables_dir, ws).scope(boroughs=ALL))

@@ -47,6 +47,10 @@ class Tables:
         """Licence, request time and pickup and drop-off zones of every trip row."""
         return trips.scan_trip_flows(self.spark, self.path(TRIPS))
 
+    def trip_arrivals(self) -> DataFrame:
+        """Licence, pickup zone and request, arrival and pickup times of every trip row."""
+        return trips.scan_trip_arrivals(self.spark, self.path(TRIPS))
+
     def zones(self) -> DataFrame:
         return dimensions.read_zone_lookup(self.spark, self.path(ZONES))
 

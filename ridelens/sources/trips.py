@@ -104,3 +104,17 @@ def scan_trip_flows(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
         ]
     )
     return spark.read.schema(schema).parquet(*_paths(path))
+
+
+def scan_trip_arrivals(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Licence, pickup zone and the request, driver arrival and pickup times of every trip row."""
+    schema = T.StructType(
+        [
+            TRIP_SCHEMA["hvfhs_license_num"],
+            TRIP_SCHEMA["PULocationID"],
+            TRIP_SCHEMA["request_datetime"],
+            T.StructField("on_scene_datetime", T.TimestampNTZType(), True),
+            TRIP_SCHEMA["pickup_datetime"],
+        ]
+    )
+    return spark.read.schema(schema).parquet(*_paths(path))
