@@ -37,3 +37,38 @@ def test_reports_run_over_the_stored_cube(spark):
     plan = _plan(df)
     assert "fhvhv_trips" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+# Reports that read trip rows directly instead of the stored cube.
+TRIP_LEVEL_REPORTS = {
+    "zone_daily_cube",
+    "zone_weekly_share",
+    "zone_change",
+    "airport_trip_share_by_zone",
+    "borough_flows",
+    "zone_share",
+    "zone_share_map",
+    "zone_volume",
+    "zone_volume_map",
+    "top_zones_by_borough",
+}
+
+
+def test_no_python_or_cartesian_plans_in_reports(spark):
+    import inspect
+
+    from ridelens.plans import reports as report_jobs
+
+    folder = tables("sf0.001")
+    names = [
+        n
+        for n, f in inspect.getmembers(report_jobs, inspect.isfunction)
+        if f.__module__ == report_jobs.__name__ and not n.startswith("_")
+    ]
+    assert len(names) > 40
+    for name in names:
+        plan = _plan(getattr(report_jobs, name)(spark, folder))
+        for bad in ("PythonUDF", "EvalPython", "FlatMapGroupsInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (name, bad)
+        if name not in TRIP_LEVEL_REPORTS:
+            assert "fhvhv_trips" not in plan, name
