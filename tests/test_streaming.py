@@ -62,3 +62,23 @@ def test_stream_zone_summary_survives_restart(spark, scratch):
     got = spark.read.parquet(table)
     want = cube_ops.zone_summary(t.trip_zones(), t.zones()).select(*got.columns)
     assert diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+
+
+def test_running_stream_can_be_stopped_and_resumed(spark, scratch):
+    folder = tables("sf0.001")
+    parts = _split_by_file(spark, folder, os.path.join(scratch, "parts"))
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    t = Tables(spark, folder)
+    table, ckpt = os.path.join(scratch, "cube"), os.path.join(scratch, "ckpt")
+    _link_files(parts[:4], inbox)
+    query = stream_trip_cube(spark, inbox, t.zones(), table, ckpt, max_files_per_trigger=1, until_caught_up=False)
+    query.processAllAvailable()
+    query.stop()
+    _link_files(parts[4:], inbox)
+    query = stream_trip_cube(spark, inbox, t.zones(), table, ckpt, max_files_per_trigger=5, until_caught_up=False)
+    query.processAllAvailable()
+    query.stop()
+    got = spark.read.parquet(table)
+    want = cube_ops.trip_cube(t.trips(), t.zones()).select(*got.columns)
+    assert diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
