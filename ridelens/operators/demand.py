@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens import constants as C
-from ridelens.functions.columns import dow_label, ratio, week_start
+from ridelens.functions.columns import dow_label, week_start
 from ridelens.functions.fit import line_fit_aggs
 from ridelens.operators.operations import rank_within
 from ridelens.operators.period import in_span, period_row

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens import constants as C
 from ridelens.functions.columns import (
     change_label,
     change_pct,
