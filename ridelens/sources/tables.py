@@ -9,7 +9,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelens.sources import dimensions, trips
 
@@ -21,6 +26,43 @@ SEARCH = "search_trends"
 HOLIDAYS = "holiday_dates"
 
 
+# Output schemas of the optional feeds, used when a feed is absent.
+WEATHER_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("precip_mm", T.DoubleType()),
+        T.StructField("temp_c", T.DoubleType()),
+        T.StructField("snow_cm", T.DoubleType()),
+    ]
+)
+SEARCH_TABLE_SCHEMA = T.StructType(
+    [T.StructField("week", T.DateType()), T.StructField("uber", T.IntegerType()), T.StructField("lyft", T.IntegerType())]
+)
+HOLIDAY_TABLE_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("name", T.StringType())])
+SHAPES_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("LocationID", T.LongType()),
+        T.StructField("geometry_type", T.StringType()),
+        T.StructField("geometry", T.StringType()),
+    ]
+)
+
+
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame with ``schema``, built on the JVM side."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _optional(spark: SparkSession, read: Callable[[], DataFrame], schema: T.StructType) -> DataFrame:
+    """The feed read by ``read``, or an empty typed table when it is not there."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return empty_frame(spark, schema)
+        raise
+
+
 @dataclass(frozen=True)
 class Tables:
     """Lazy readers for the inputs stored under ``root`` (a local or cluster path)."""
@@ -54,14 +96,19 @@ class Tables:
     def zones(self) -> DataFrame:
         return dimensions.read_zone_lookup(self.spark, self.path(ZONES))
 
+    # The feeds below are optional: an absent feed reads as an empty typed
+    # table, so the reports built on it return no rows instead of failing.
+
     def shapes(self) -> DataFrame:
-        return dimensions.read_zone_shapes(self.spark, self.path(SHAPES))
+        return _optional(self.spark, lambda: dimensions.read_zone_shapes(self.spark, self.path(SHAPES)), SHAPES_TABLE_SCHEMA)
 
     def weather(self) -> DataFrame:
-        return dimensions.read_weather(self.spark, self.path(WEATHER))
+        return _optional(self.spark, lambda: dimensions.read_weather(self.spark, self.path(WEATHER)), WEATHER_TABLE_SCHEMA)
 
     def search(self) -> DataFrame:
-        return dimensions.read_search_interest(self.spark, self.path(SEARCH))
+        return _optional(
+            self.spark, lambda: dimensions.read_search_interest(self.spark, self.path(SEARCH)), SEARCH_TABLE_SCHEMA
+        )
 
     def holidays(self) -> DataFrame:
-        return dimensions.read_holidays(self.spark, self.path(HOLIDAYS))
+        return _optional(self.spark, lambda: dimensions.read_holidays(self.spark, self.path(HOLIDAYS)), HOLIDAY_TABLE_SCHEMA)
