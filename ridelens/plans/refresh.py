@@ -60,13 +60,14 @@ REFRESH_REPORTS = {
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out: str | None = None, parallelism: int = 8) -> DataFrame:
-    """Rebuild the stored aggregates and every report; return (report, rows, path) per report.
+    """Rebuild the stored aggregates, every report and the display labels; return (report, rows, path) per table.
 
     The raw trips are reduced once (cube and zone summary); the reports then
     read only the stored aggregates. Report jobs are small and independent, so
     up to ``parallelism`` of them are submitted at once to keep the cluster busy.
     """
     out = out or run_location(spark, "dashboard_refresh")
+    jobs = {**REFRESH_REPORTS, "report_labels": report_labels}
     cube = build_trip_cube(spark, tables_dir, posixpath.join(out, "trip_cube"))
     summary = build_zone_summary(spark, tables_dir, posixpath.join(out, "zone_summary"))
     ws = Workspace(spark, tables_dir, cube=cube, zone_summary=summary)
@@ -75,12 +76,12 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out: str | None = No
 
     def write(name: str):
         path = posixpath.join(out, "reports", name)
-        df = REFRESH_REPORTS[name](spark, tables_dir, ws)
+        df = jobs[name](spark, tables_dir, ws)
         df.write.mode("overwrite").parquet(path)
         return name, path, df.schema
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        written = list(pool.map(write, REFRESH_REPORTS))
+        written = list(pool.map(write, jobs))
     parts = [
         spark.read.schema(schema)
         .parquet(path)

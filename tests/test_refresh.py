@@ -12,7 +12,7 @@ def test_refresh_writes_every_report(spark, scratch):
     folder = tables("sf0.001")
     out = os.path.join(scratch, "refresh")
     got = {r.report: (r.rows, r.path) for r in refresh.dashboard_refresh(spark, folder, out).collect()}
-    assert set(got) == set(refresh.REFRESH_REPORTS)
+    assert set(got) == set(refresh.REFRESH_REPORTS) | {"report_labels"}
     for name in ("kpi_change", "demand_heatmap", "wait_gap", "zone_share_map", "holiday_impact", "weekly_forecast"):
         rows, path = got[name]
         assert path.startswith(out)
