@@ -139,13 +139,16 @@ def weather_daily(responses: DataFrame) -> DataFrame:
     return latest.select("date", "v.precip_mm", "v.temp_c", "v.snow_cm")
 
 
-def read_weather(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+def read_weather(
+    spark: SparkSession, path: str, json_lines: bool = False, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Daily weather (date, precip_mm, temp_c, snow_cm) from saved responses.
 
     Accepts a Parquet archive of responses, or saved JSON responses: one
     document per file (a file, folder or glob ending in .json), or one per
     line with ``json_lines``. A response without ``fetched_at`` is dated by
-    its file's modification time.
+    its file's modification time. ``start`` and ``end`` ('YYYY-MM-DD',
+    inclusive) limit the dates returned.
     """
     if _is_text(path, ".json"):
         reader = spark.read.schema(WEATHER_RESPONSE_SCHEMA)
@@ -156,7 +159,12 @@ def read_weather(spark: SparkSession, path: str, json_lines: bool = False) -> Da
         responses = raw.select(F.coalesce("fetched_at", saved).alias("fetched_at"), "daily")
     else:
         responses = spark.read.parquet(path).select("fetched_at", "daily")
-    return weather_daily(responses)
+    days = weather_daily(responses)
+    if start is not None:
+        days = days.filter(F.col("date") >= F.to_date(F.lit(start)))
+    if end is not None:
+        days = days.filter(F.col("date") <= F.to_date(F.lit(end)))
+    return days
 
 
 def search_interest(export: DataFrame) -> DataFrame:

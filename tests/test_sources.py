@@ -93,3 +93,12 @@ def test_search_csv_and_holidays_csv(spark, scratch):
     with open(h, "w") as f:
         f.write("date,name\n2025-07-04,Made-up Day \n2025-07-04,Made-up Day \n")
     assert [tuple(r) for r in read_holidays(spark, h).collect()] == [(dt.date(2025, 7, 4), "Made-up Day ")]
+
+
+def test_weather_date_range(spark):
+    from ridelens.sources.tables import Tables
+
+    path = Tables(spark, tables("sf0.001")).path("weather_archive")
+    got = read_weather(spark, path, start="2025-06-01", end="2025-06-30")
+    assert got.count() == 30
+    assert {str(r.date)[:7] for r in got.collect()} == {"2025-06"}
