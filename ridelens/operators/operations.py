@@ -346,3 +346,43 @@ def trip_speed_by_hour(cube: DataFrame) -> DataFrame:
         F.sum("trip_miles_sum").alias("miles_sum"), F.sum("trip_time_sum").cast("bigint").alias("trip_time_sum")
     )
     return g.withColumn("avg_mph", ratio("miles_sum", F.col("trip_time_sum") / 3600.0))
+
+
+def tips_congestion_monthly(cube: DataFrame) -> DataFrame:
+    """Monthly tips and congestion surcharges per borough and provider, from sums.
+
+    ``avg_tip`` and ``avg_congestion`` are per trip; ``tip_pct`` is tips as a
+    percent of base fares. Each is NULL when its denominator is zero.
+    """
+    g = cube.groupBy(month_start("request_date").alias("month"), "Borough", "provider").agg(
+        F.sum("trip_count").cast("bigint").alias("trips"),
+        F.sum("base_fare_sum").alias("fare_sum"),
+        F.sum("tips_sum").alias("tips_sum"),
+        F.sum("congestion_sum").alias("congestion_sum"),
+    )
+    return g.withColumns(
+        {
+            "avg_tip": ratio("tips_sum", "trips"),
+            "tip_pct": ratio("tips_sum", "fare_sum", 100.0),
+            "avg_congestion": ratio("congestion_sum", "trips"),
+        }
+    )
+
+
+def driver_pay_per_hour(cube: DataFrame) -> DataFrame:
+    """Monthly driver pay per trip and per hour of trip time, per borough and provider.
+
+    ``pay_per_hour`` = driver_pay_sum / (trip_time_sum / 3600), NULL when no
+    trip time was recorded; ``pay_per_trip`` is NULL without trips.
+    """
+    g = cube.groupBy(month_start("request_date").alias("month"), "Borough", "provider").agg(
+        F.sum("trip_count").cast("bigint").alias("trips"),
+        F.sum("driver_pay_sum").alias("driver_pay_sum"),
+        F.sum("trip_time_sum").cast("bigint").alias("trip_time_sum"),
+    )
+    return g.withColumns(
+        {
+            "pay_per_trip": ratio("driver_pay_sum", "trips"),
+            "pay_per_hour": ratio("driver_pay_sum", F.col("trip_time_sum") / 3600.0),
+        }
+    )

@@ -530,6 +530,32 @@ FROM (
 )"""
 )
 
+TIPS_CONGESTION_MONTHLY = (
+    _with(*_REPORT)
+    + """SELECT month, Borough, provider, trips, fare_sum, tips_sum, congestion_sum,
+  tips_sum / NULLIF(trips, 0) AS avg_tip, tips_sum / NULLIF(fare_sum, 0) * 100 AS tip_pct,
+  congestion_sum / NULLIF(trips, 0) AS avg_congestion
+FROM (
+  SELECT CAST(date_trunc('month', request_date) AS DATE) AS month, Borough, provider,
+    CAST(sum(trip_count) AS BIGINT) AS trips, sum(base_fare_sum) AS fare_sum, sum(tips_sum) AS tips_sum,
+    sum(congestion_sum) AS congestion_sum
+  FROM both5 GROUP BY 1, 2, 3
+)"""
+)
+
+DRIVER_PAY_PER_HOUR = (
+    _with(*_REPORT)
+    + """SELECT month, Borough, provider, trips, driver_pay_sum, trip_time_sum,
+  driver_pay_sum / NULLIF(trips, 0) AS pay_per_trip,
+  driver_pay_sum / NULLIF(trip_time_sum / 3600.0, 0) AS pay_per_hour
+FROM (
+  SELECT CAST(date_trunc('month', request_date) AS DATE) AS month, Borough, provider,
+    CAST(sum(trip_count) AS BIGINT) AS trips, sum(driver_pay_sum) AS driver_pay_sum,
+    CAST(sum(trip_time_sum) AS BIGINT) AS trip_time_sum
+  FROM both5 GROUP BY 1, 2, 3
+)"""
+)
+
 MONTHLY_VOLUME = (
     _with(*_REPORT)
     + """SELECT CAST(date_trunc('month', request_date) AS DATE) AS month,
@@ -928,6 +954,8 @@ def reference_queries() -> dict[str, str]:
         "rolling_volume_by_borough": ROLLING_VOLUME_BY_BOROUGH,
         "weekly_forecast_by_borough": WEEKLY_FORECAST_BY_BOROUGH,
         "trip_speed_by_hour": TRIP_SPEED_BY_HOUR,
+        "tips_congestion_monthly": TIPS_CONGESTION_MONTHLY,
+        "driver_pay_per_hour": DRIVER_PAY_PER_HOUR,
         "monthly_volume": MONTHLY_VOLUME,
         "monthly_operations": MONTHLY_OPERATIONS,
         "segment_mix": SEGMENT_MIX,

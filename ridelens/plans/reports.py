@@ -138,6 +138,16 @@ def trip_speed_by_hour(spark: SparkSession, tables_dir: str, ws: Workspace | Non
     return operations.trip_speed_by_hour(_ws(spark, tables_dir, ws).scope(provider=None))
 
 
+def tips_congestion_monthly(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Monthly tips and congestion surcharges per borough and provider, five boroughs."""
+    return operations.tips_congestion_monthly(_ws(spark, tables_dir, ws).scope(provider=None))
+
+
+def driver_pay_per_hour(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Monthly driver pay per trip and per trip hour per borough and provider, five boroughs."""
+    return operations.driver_pay_per_hour(_ws(spark, tables_dir, ws).scope(provider=None))
+
+
 def monthly_volume(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Focus rides per calendar month over every borough label."""
     return operations.monthly_volume(_ws(spark, tables_dir, ws).scope(boroughs=ALL))

@@ -58,6 +58,18 @@ def test_by_borough_reports_sum_to_totals(spark, ws):
     assert _total(dm, "trips") == _total(reports.daily_metrics(spark, FOLDER, ws), "trips")
 
 
+def test_monthly_pay_and_tip_reports_agree_with_the_profile(spark, ws):
+    profile = reports.trip_profile(spark, FOLDER, ws)
+    tips = reports.tips_congestion_monthly(spark, FOLDER, ws)
+    pay = reports.driver_pay_per_hour(spark, FOLDER, ws)
+    assert _total(tips, "trips") == _total(pay, "trips") == _total(profile, "trips")
+    assert _total(pay, "driver_pay_sum") == pytest.approx(_total(profile, "driver_pay_sum"))
+    assert _total(tips, "tips_sum") == pytest.approx(_total(ws.scope(provider=None), "tips_sum"))
+    # Every per-trip tip is the ratio of its own row's sums.
+    bad = tips.filter(F.abs(F.col("avg_tip") * F.col("trips") - F.col("tips_sum")) > 1e-6).count()
+    assert bad == 0
+
+
 def test_load_counts_agree_with_the_aggregates(spark, ws):
     flr = loads.file_load_report(spark, FOLDER)
     assert _total(flr, "cube_trips") == _total(ws.cube(), "trip_count")
