@@ -10,8 +10,14 @@ holds every distinct value of a group in memory:
    ranks by a value band [lo, hi].
 2. A second pass counts, per group, the values below ``lo`` and inside the
    band, which proves that both target ranks fall inside the band.
-3. Only band values (a small fraction of each group, set by ``accuracy``) are
-   ranked, and the two values at the target ranks are interpolated.
+3. While a group's band holds more than ``band_rows`` values (a hot group:
+   the band is a fixed fraction of the group, so it grows with it), an exact
+   equal-width histogram of the band, counted per group and bucket (so a hot
+   group spreads over many tasks), keeps only the buckets holding the target
+   ranks, bounded by those buckets' own smallest and largest values.
+4. Only the remaining band values are ranked, and the two values at the
+   target ranks are interpolated. A band of one repeated value needs no
+   ranking at all.
 
 A group whose band fails the proof in step 2 (the sketch's error bound makes
 this rare) is answered by Spark's exact ``percentile`` aggregate, so results
@@ -31,6 +37,13 @@ from ridelens.storage import materialize
 
 DEFAULT_ACCURACY = 10_000
 
+# Most band values one ranking task takes; larger bands are narrowed first.
+BAND_ROWS = 2_000_000
+
+# Buckets per narrowing pass, and the most passes before a band is ranked as it is.
+NARROW_BUCKETS = 4096
+NARROW_PASSES = 8
+
 
 # Groups with fewer values than this take the exact nearest-rank value instead of the sketch.
 SMALL_GROUP = 1000
@@ -64,10 +77,61 @@ def approx_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequen
     return out.select(*by, "n", F.coalesce(F.col("_exact"), F.col("_approx")).alias("_q"))
 
 
-def exact_percentile(df: DataFrame, by: Sequence[str], value: str, p: float, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def _holds(rank: str) -> Column:
+    """The histogram bucket holds the 0-based rank in column ``rank``."""
+    return (F.col("_before") <= F.col(rank)) & (F.col(rank) < F.col("_before") + F.col("_c"))
+
+
+def narrow_bands(vals: DataFrame, by: Sequence[str], state: DataFrame, buckets: int = NARROW_BUCKETS) -> DataFrame:
+    """One narrowing pass over the groups in ``state`` (one row per group).
+
+    ``state`` carries each group's band [_lo, _hi] with ``_lo < _hi``, the exact
+    count ``_below`` of values under it and the target ranks ``_k0`` and
+    ``_k1`` inside it. Band values are counted per (group, equal-width
+    bucket), so the pass is a map-side combined aggregate however large a
+    group is; the cumulative count runs over at most ``buckets`` rows per
+    group. The result is the same columns for a band of only the buckets
+    holding the two ranks, with exact ``_below`` and ``_band`` counts.
+    """
+    keys = list(by)
+    bounds = F.broadcast(state.select(*keys, "_lo", "_hi"))
+    width = F.col("_hi") - F.col("_lo")
+    bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
+    hist = (
+        vals.join(bounds, keys, "inner")
+        .filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+        .groupBy(*keys, bucket.alias("_b"))
+        .agg(F.count("_v").alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
+    )
+    upto = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.join(F.broadcast(state.select(*keys, "_below", "_k0", "_k1")), keys, "inner").withColumn(
+        "_before", F.col("_below") + F.sum("_c").over(upto) - F.col("_c")
+    )
+    picked = hist.groupBy(*keys).agg(
+        F.min(F.when(_holds("_k0"), F.col("_bmin"))).alias("_lo"),
+        F.max(F.when(_holds("_k1"), F.col("_bmax"))).alias("_hi"),
+        F.min(F.when(_holds("_k0"), F.col("_before"))).alias("_below"),
+        F.max(F.when(_holds("_k1"), F.col("_before") + F.col("_c"))).alias("_end"),
+    )
+    rest = state.drop("_lo", "_hi", "_below", "_band")
+    return rest.join(picked, keys, "inner").select(
+        *rest.columns, "_lo", "_hi", "_below", (F.col("_end") - F.col("_below")).alias("_band")
+    )
+
+
+def exact_percentile(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    p: float,
+    accuracy: int = DEFAULT_ACCURACY,
+    band_rows: int = BAND_ROWS,
+) -> DataFrame:
     """Exact interpolated ``p`` percentile of ``value`` per group: columns ``by``, n, cap.
 
-    Groups with no non-null value are absent.
+    Groups with no non-null value are absent. No task ranks more than
+    ``band_rows`` values of a group unless ``NARROW_PASSES`` passes could not
+    split its band (values that differ only in their last bits).
     """
     vals = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     margin = 3.0 / accuracy
@@ -95,12 +159,21 @@ def exact_percentile(df: DataFrame, by: Sequence[str], value: str, p: float, acc
     # One row per group, stored so that the passes above run once and the
     # fallback below runs only when some group's bracket fails.
     proof = materialize(
-        sketch.join(counts, list(by), "inner").withColumn(
-            "_ok", (F.col("_below") <= F.col("_k0")) & (F.col("_k1") < F.col("_below") + F.col("_band"))
+        sketch.join(counts, list(by), "inner").withColumns(
+            {"_ok": (F.col("_below") <= F.col("_k0")) & (F.col("_k1") < F.col("_below") + F.col("_band"))}
         ),
         "percentile_bounds",
     )
-    good = F.broadcast(proof.filter("_ok").select(*by, "_lo", "_hi", "_below", "_k0", "_k1", "_pos", "n"))
+    state = proof.filter("_ok").select(*by, "n", "_k0", "_k1", "_pos", "_lo", "_hi", "_below", "_band")
+    wide = (F.col("_band") > band_rows) & (F.col("_lo") < F.col("_hi"))
+    for _ in range(NARROW_PASSES):
+        if state.filter(wide).limit(1).count() == 0:
+            break
+        # One row per group, stored so the next pass and the ranking read it once.
+        state = materialize(narrow_bands(vals, by, state.filter(wide)).unionByName(state.filter(~wide)), "percentile_bands")
+    # A band of one repeated value holds both target values: nothing to rank.
+    flat = state.filter(F.col("_lo") == F.col("_hi")).select(*by, "n", F.col("_lo").alias("cap"))
+    good = F.broadcast(state.filter(F.col("_lo") < F.col("_hi")).select(*by, "_lo", "_hi", "_below", "_k0", "_k1", "_pos", "n"))
     band = vals.join(good, list(by), "inner").filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
     rank = F.row_number().over(Window.partitionBy(*by).orderBy("_v")) - 1 + F.col("_below")
     band = band.withColumn("_r", rank).filter((F.col("_r") == F.col("_k0")) | (F.col("_r") == F.col("_k1")))
@@ -114,6 +187,7 @@ def exact_percentile(df: DataFrame, by: Sequence[str], value: str, p: float, acc
     exact = picked.select(
         *by, "n", (F.col("_v0") + (F.col("_pos") - F.col("_k0")) * (F.col("_v1") - F.col("_v0"))).alias("cap")
     )
+    exact = exact.unionByName(flat)
     failed = proof.filter(~F.col("_ok")).select(*by)
     if failed.limit(1).count() == 0:
         return exact

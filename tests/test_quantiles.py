@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.prepare import attach_borough, decode_providers, wait_seconds
 from ridelens.operators.quality import fare_per_mile_cap_approx, raw_fare_per_mile, wait_time_quantiles
+from ridelens.operators import quantiles
 from ridelens.operators.quantiles import approx_quantiles, exact_percentile
 from ridelens.sources.tables import Tables
 from tests.conftest import tables
@@ -28,11 +29,24 @@ def _groups():
     return rows
 
 
+def _uneven():
+    """A cluster of close values with one far outlier: equal-width buckets split it unevenly."""
+    rng = random.Random(11)
+    return [("uneven", 1.0 + rng.random() * 1e-6) for _ in range(3000)] + [("uneven", 1e9), ("uneven", -5.0)]
+
+
+@pytest.mark.parametrize("band_rows", [2_000_000, 5])
 @pytest.mark.parametrize("p", [0.99, 0.5, 0.0, 1.0])
-def test_exact_percentile_matches_numpy(spark, p):
-    rows = _groups()
+def test_exact_percentile_matches_numpy(spark, monkeypatch, p, band_rows):
+    rows = _groups() + _uneven()
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.n, r.cap) for r in exact_percentile(df, ["g"], "v", p, accuracy=500).collect()}
+    passes = []
+    real = quantiles.narrow_bands
+    monkeypatch.setattr(quantiles, "narrow_bands", lambda *a, **k: passes.append(1) or real(*a, **k))
+    res = exact_percentile(df, ["g"], "v", p, accuracy=500, band_rows=band_rows)
+    got = {r.g: (r.n, r.cap) for r in res.collect()}
+    # Small band bounds force at least one narrowing pass; the default needs none here.
+    assert bool(passes) == (band_rows < 100)
     groups = {}
     for g, v in rows:
         if v is not None:
