@@ -386,3 +386,12 @@ def driver_pay_per_hour(cube: DataFrame) -> DataFrame:
             "pay_per_hour": ratio("driver_pay_sum", F.col("trip_time_sum") / 3600.0),
         }
     )
+
+
+def segment_wait_by_borough(cube: DataFrame) -> DataFrame:
+    """Trips, average wait and average fare per borough, provider and time-of-day segment, from sums."""
+    g = cube.groupBy("Borough", "provider", segment_of_hour("request_hour").alias("segment")).agg(
+        *_sums(("trips", "fare_sum", "wait_sum"))
+    )
+    g = with_averages(g.withColumn("trips", F.col("trips").cast("bigint")), miles=False)
+    return g.select("Borough", "provider", "segment", "trips", "fare_sum", "wait_sum", "avg_fare", "avg_wait_min")

@@ -595,6 +595,22 @@ FROM (
 )"""
 )
 
+SEGMENT_WAIT_BY_BOROUGH = (
+    _with(*_REPORT)
+    + """SELECT Borough, provider, segment, trips, fare_sum, wait_sum,
+  fare_sum / NULLIF(trips, 0) AS avg_fare, wait_sum / NULLIF(trips, 0) / 60 AS avg_wait_min
+FROM (
+  SELECT Borough, provider,
+    CASE WHEN request_hour BETWEEN 7 AND 9 THEN 'AM Rush (7–9am)'
+         WHEN request_hour BETWEEN 16 AND 19 THEN 'PM Rush (4–7pm)'
+         WHEN request_hour IN (22, 23, 0, 1, 2) THEN 'Late Night (10pm–2am)'
+         WHEN request_hour BETWEEN 10 AND 15 THEN 'Midday (10am–3pm)'
+         ELSE 'Early/Overnight' END AS segment,
+    CAST(sum(trip_count) AS BIGINT) AS trips, sum(base_fare_sum) AS fare_sum, sum(wait_time_sum) AS wait_sum
+  FROM both5 GROUP BY 1, 2, 3
+)"""
+)
+
 # ---- market share ----------------------------------------------------------------------
 
 PROVIDER_SHARE = (
@@ -959,6 +975,7 @@ def reference_queries() -> dict[str, str]:
         "monthly_volume": MONTHLY_VOLUME,
         "monthly_operations": MONTHLY_OPERATIONS,
         "segment_mix": SEGMENT_MIX,
+        "segment_wait_by_borough": SEGMENT_WAIT_BY_BOROUGH,
         "provider_share": PROVIDER_SHARE,
         "share_change": SHARE_CHANGE,
         "weekly_share": WEEKLY_SHARE,

@@ -148,6 +148,11 @@ def driver_pay_per_hour(spark: SparkSession, tables_dir: str, ws: Workspace | No
     return operations.driver_pay_per_hour(_ws(spark, tables_dir, ws).scope(provider=None))
 
 
+def segment_wait_by_borough(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Average wait and fare per borough, provider and time-of-day segment, five boroughs."""
+    return operations.segment_wait_by_borough(_ws(spark, tables_dir, ws).scope(provider=None))
+
+
 def monthly_volume(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Focus rides per calendar month over every borough label."""
     return operations.monthly_volume(_ws(spark, tables_dir, ws).scope(boroughs=ALL))
