@@ -253,3 +253,24 @@ def borough_flows(flows: DataFrame, zones: DataFrame) -> DataFrame:
     )
     out_total = F.sum("trips").over(Window.partitionBy("month", "pickup_borough", "provider"))
     return g.withColumn("share_of_pickups", ratio("trips", out_total, 100.0))
+
+
+def dropoff_zone_volume(flows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rides per drop-off zone and provider over the whole period, with the zone's borough and name.
+
+    Counts every tracked trip with a drop-off zone. The count combines
+    map-side, so a busy zone (an airport) is folded in each task, and the
+    lookup joins above the aggregate: one row per zone and provider meets it.
+    A zone id absent from the lookup keeps its id with 'Unknown' names.
+    """
+    kept = decode_providers(flows.select("hvfhs_license_num", "DOLocationID")).filter(F.col("DOLocationID").isNotNull())
+    counts = kept.groupBy("DOLocationID", "provider").agg(F.count(F.lit(1)).cast("bigint").alias("trip_count"))
+    dim = zones.select("LocationID", F.col("Borough").alias("_borough"), F.col("Zone").alias("_zone"))
+    joined = counts.join(dim, counts["DOLocationID"] == dim["LocationID"], "left")
+    return joined.select(
+        "DOLocationID",
+        "provider",
+        "trip_count",
+        F.coalesce("_borough", F.lit(C.UNKNOWN)).alias("Borough"),
+        F.coalesce("_zone", F.lit(C.UNKNOWN)).alias("Zone"),
+    )

@@ -787,6 +787,19 @@ FROM (
 )"""
 )
 
+DROPOFF_ZONE_VOLUME = (
+    _with(CTE_ZONES)
+    + """SELECT c.DOLocationID, c.provider, c.trip_count,
+  coalesce(z.Borough, 'Unknown') AS Borough, coalesce(z.Zone, 'Unknown') AS Zone
+FROM (
+  SELECT DOLocationID, CASE hvfhs_license_num WHEN 'HV0003' THEN 'Uber' ELSE 'Lyft' END AS provider,
+    count(*) AS trip_count
+  FROM fhvhv_trips
+  WHERE hvfhs_license_num IN ('HV0003', 'HV0005') AND DOLocationID IS NOT NULL
+  GROUP BY 1, 2
+) c LEFT JOIN zones z ON c.DOLocationID = z.LocationID"""
+)
+
 ZONE_CHANGE = (
     _with(*_BASE, CTE_PERIOD)
     + """SELECT PULocationID, provider, cur, prev, (cur - prev) / NULLIF(prev, 0) * 100 AS pct FROM (
@@ -994,6 +1007,7 @@ def reference_queries() -> dict[str, str]:
         "zone_change": ZONE_CHANGE,
         "airport_trip_share_by_zone": AIRPORT_TRIP_SHARE_BY_ZONE,
         "borough_flows": BOROUGH_FLOWS,
+        "dropoff_zone_volume": DROPOFF_ZONE_VOLUME,
         "daily_weather_rides": DAILY_WEATHER_RIDES,
         "weather_gaps": WEATHER_GAPS,
         "temperature_effect": TEMPERATURE_EFFECT,

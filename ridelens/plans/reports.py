@@ -272,6 +272,12 @@ def borough_flows(spark: SparkSession, tables_dir: str, ws: Workspace | None = N
     return market.borough_flows(ws.tables.trip_flows(), ws.tables.zones())
 
 
+def dropoff_zone_volume(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Rides per drop-off zone and provider over the whole period, with zone names."""
+    ws = _ws(spark, tables_dir, ws)
+    return market.dropoff_zone_volume(ws.tables.trip_flows(), ws.tables.zones())
+
+
 def zone_change(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Trips per pickup zone and provider, current against previous window."""
     ws = _ws(spark, tables_dir, ws)

@@ -32,6 +32,13 @@ def test_zone_summary_reads_two_columns(spark):
     assert plan.index("BroadcastHashJoin") < plan.index("HashAggregate")
 
 
+def test_dropoff_volume_reads_two_columns(spark):
+    plan = _plan(reports.dropoff_zone_volume(spark, tables("sf0.001")))
+    assert "ReadSchema: struct<hvfhs_license_num:string,DOLocationID:bigint>" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("BroadcastHashJoin") < plan.index("HashAggregate")
+
+
 def test_reports_run_over_the_stored_cube(spark):
     df = reports.kpi_change(spark, tables("sf0.001"))
     plan = _plan(df)
@@ -46,6 +53,7 @@ TRIP_LEVEL_REPORTS = {
     "zone_change",
     "airport_trip_share_by_zone",
     "borough_flows",
+    "dropoff_zone_volume",
     "zone_share",
     "zone_share_map",
     "zone_volume",
