@@ -274,3 +274,20 @@ def dropoff_zone_volume(flows: DataFrame, zones: DataFrame) -> DataFrame:
         F.coalesce("_borough", F.lit(C.UNKNOWN)).alias("Borough"),
         F.coalesce("_zone", F.lit(C.UNKNOWN)).alias("Zone"),
     )
+
+
+def congestion_trip_share(trips: DataFrame) -> DataFrame:
+    """Trips charged a congestion surcharge per request month, pickup zone and provider, and their percent.
+
+    Counts tracked trips with a request time and a pickup zone; a NULL
+    surcharge counts as not charged. Both counts combine map-side, so the
+    shuffle carries one row per key and task.
+    """
+    kept = decode_providers(
+        trips.select("hvfhs_license_num", "request_datetime", "PULocationID", "congestion_surcharge")
+    ).filter(F.col("request_datetime").isNotNull() & F.col("PULocationID").isNotNull())
+    g = kept.groupBy(month_start(F.to_date("request_datetime")).alias("month"), "PULocationID", "provider").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("congestion_surcharge") > 0).alias("congestion_trips"),
+    )
+    return g.withColumn("congestion_pct", ratio("congestion_trips", "trips", 100.0))

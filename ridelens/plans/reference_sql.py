@@ -800,6 +800,18 @@ FROM (
 ) c LEFT JOIN zones z ON c.DOLocationID = z.LocationID"""
 )
 
+CONGESTION_TRIP_SHARE = (
+    _with(CTE_TRIPS, CTE_KEPT)
+    + """SELECT month, PULocationID, provider, trips, congestion_trips,
+  congestion_trips / NULLIF(trips, 0) * 100 AS congestion_pct
+FROM (
+  SELECT CAST(date_trunc('month', CAST(request_datetime AS DATE)) AS DATE) AS month, PULocationID, provider,
+    count(*) AS trips, count(*) FILTER (WHERE congestion_surcharge > 0) AS congestion_trips
+  FROM kept WHERE request_datetime IS NOT NULL AND PULocationID IS NOT NULL
+  GROUP BY 1, 2, 3
+)"""
+)
+
 ZONE_CHANGE = (
     _with(*_BASE, CTE_PERIOD)
     + """SELECT PULocationID, provider, cur, prev, (cur - prev) / NULLIF(prev, 0) * 100 AS pct FROM (
@@ -1008,6 +1020,7 @@ def reference_queries() -> dict[str, str]:
         "airport_trip_share_by_zone": AIRPORT_TRIP_SHARE_BY_ZONE,
         "borough_flows": BOROUGH_FLOWS,
         "dropoff_zone_volume": DROPOFF_ZONE_VOLUME,
+        "congestion_trip_share": CONGESTION_TRIP_SHARE,
         "daily_weather_rides": DAILY_WEATHER_RIDES,
         "weather_gaps": WEATHER_GAPS,
         "temperature_effect": TEMPERATURE_EFFECT,

@@ -278,6 +278,11 @@ def dropoff_zone_volume(spark: SparkSession, tables_dir: str, ws: Workspace | No
     return market.dropoff_zone_volume(ws.tables.trip_flows(), ws.tables.zones())
 
 
+def congestion_trip_share(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Percent of trips charged a congestion surcharge per request month, pickup zone and provider."""
+    return market.congestion_trip_share(_ws(spark, tables_dir, ws).tables.trips())
+
+
 def zone_change(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Trips per pickup zone and provider, current against previous window."""
     ws = _ws(spark, tables_dir, ws)

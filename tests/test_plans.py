@@ -54,6 +54,7 @@ TRIP_LEVEL_REPORTS = {
     "airport_trip_share_by_zone",
     "borough_flows",
     "dropoff_zone_volume",
+    "congestion_trip_share",
     "zone_share",
     "zone_share_map",
     "zone_volume",
