@@ -296,3 +296,41 @@ def test_cube_ignores_the_session_time_zone(spark, nine):
     assert got == want
     # The wait across the spring clock change is wall-clock time (64 minutes).
     assert any(r[3] == 6 and r[8] == 3840.0 for r in got)
+
+
+def test_congestion_share_and_dropoff_zones(spark):
+    # Made-up trips: NaN and NULL surcharges, a NULL zone, an untracked licence, a zone not in the lookup.
+    zones = spark.createDataFrame(
+        [(1, "Manhattan", "Midtown"), (2, "Queens", None)], "LocationID bigint, Borough string, Zone string"
+    )
+    rows = [
+        ("HV0003", TS(2025, 3, 1, 8), 1, 2, 2.75),
+        ("HV0003", TS(2025, 3, 9, 9), 1, 2, 0.0),
+        ("HV0003", TS(2025, 3, 30, 23), 1, 1, float("nan")),
+        ("HV0003", TS(2025, 4, 1, 0), 1, 99, 2.75),
+        ("HV0005", TS(2025, 3, 2, 7), 1, None, None),
+        ("HV0005", None, 1, 2, 2.75),
+        ("HV0005", TS(2025, 3, 3, 7), None, 2, 2.75),
+        ("HV0004", TS(2025, 3, 4, 7), 1, 2, 2.75),
+    ]
+    schema = "hvfhs_license_num string, request_datetime timestamp_ntz, PULocationID bigint, DOLocationID bigint, congestion_surcharge double"
+    trips = clean_trips(spark.createDataFrame(rows, schema))
+
+    share = {
+        (r.month, r.PULocationID, r.provider): (r.trips, r.congestion_trips, r.congestion_pct)
+        for r in market.congestion_trip_share(trips).collect()
+    }
+    third = pytest.approx(100.0 / 3)
+    assert share == {
+        (D(2025, 3, 1), 1, "Uber"): (3, 1, third),
+        (D(2025, 4, 1), 1, "Uber"): (1, 1, 100.0),
+        (D(2025, 3, 1), 1, "Lyft"): (1, 0, 0.0),
+    }
+
+    drop = {(r.DOLocationID, r.provider): (r.trip_count, r.Borough, r.Zone) for r in market.dropoff_zone_volume(trips, zones).collect()}
+    assert drop == {
+        (2, "Uber"): (2, "Queens", "Unknown"),
+        (1, "Uber"): (1, "Manhattan", "Midtown"),
+        (99, "Uber"): (1, "Unknown", "Unknown"),
+        (2, "Lyft"): (2, "Queens", "Unknown"),
+    }
