@@ -6,6 +6,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
@@ -101,3 +103,22 @@ def test_wait_quantiles_rank_bound(spark):
         for p, q in ((0.5, p50), (0.9, p90)):
             lo, hi = np.searchsorted(v, q, "left"), np.searchsorted(v, q, "right") - 1
             assert lo - tol <= p * (n - 1) <= hi + tol
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    values=st.lists(
+        st.one_of(st.sampled_from([0.0, 1.0, 1.0, 2.5, 1e6]), st.floats(-1e3, 1e3, allow_nan=False)),
+        min_size=1,
+        max_size=400,
+    ),
+    p=st.sampled_from([0.0, 0.25, 0.5, 0.9, 0.99, 1.0]),
+)
+def test_narrowed_percentile_matches_numpy(spark, values, p):
+    # Random groups heavy in ties; a band bound of 3 values forces narrowing passes on most of them.
+    rows = [("a" if i % 3 else "b", v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.cap for r in exact_percentile(df, ["g"], "v", p, accuracy=200, band_rows=3).collect()}
+    for g in {g for g, _ in rows}:
+        vals = [v for k, v in rows if k == g]
+        assert got[g] == pytest.approx(float(np.percentile(vals, p * 100)), rel=1e-9, abs=1e-9)
