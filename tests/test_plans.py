@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from ridelens.operators import cube as cube_ops
 from ridelens.plans import reports
 from ridelens.sources.tables import Tables
@@ -39,6 +41,20 @@ def test_dropoff_volume_reads_two_columns(spark):
     assert plan.index("BroadcastHashJoin") < plan.index("HashAggregate")
 
 
+def test_congestion_share_reads_four_columns(spark):
+    plan = _plan(reports.congestion_trip_share(spark, tables("sf0.001")))
+    # Plan text abbreviates long read schemas, so check the scan's column list.
+    scanned = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
+    assert [c.split("#")[0] for c in scanned.split(",")] == [
+        "hvfhs_license_num",
+        "request_datetime",
+        "PULocationID",
+        "congestion_surcharge",
+    ]
+    assert "PushedFilters: [In(hvfhs_license_num, [HV0003,HV0005])" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_reports_run_over_the_stored_cube(spark):
     df = reports.kpi_change(spark, tables("sf0.001"))
     plan = _plan(df)
