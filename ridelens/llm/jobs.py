@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_pairs, packing
+from ridelens.llm import byte_pairs, language_id, packing, repeated_text, toxicity
+from ridelens.llm import near_duplicates as near_duplicate
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -45,3 +46,33 @@ def text_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return near_duplicate.near_duplicate_classes(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that repeat a passage, with the text left without it and the removed spans."""
+    return repeated_text.shortened_documents(table(spark, tables_dir, "documents"))
+
+
+def fold(column: str, folds: int) -> Column:
+    """The part of the documents that an id falls in, to hold labelled ones out."""
+    return F.crc32(F.col(column).cast("string")) % folds
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is abusive; a quarter of the labels is held out."""
+    labels = table(spark, tables_dir, "labels").where(fold("doc_id", 4) != 2)
+    scores = toxicity.toxicity_scores(table(spark, tables_dir, "documents"), labels)
+    rejected = (F.col("score") >= toxicity.REJECT).cast("int")
+    return scores.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", rejected.alias("predicted"))
+
+
+def language_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of each document; a third of the known languages is held out."""
+    docs = table(spark, tables_dir, "documents")
+    found = language_id.predict_language(docs, docs.where(fold("doc_id", 3) != 1))
+    return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")

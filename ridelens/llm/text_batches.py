@@ -61,3 +61,24 @@ def gather_lists(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> n
     """The concatenated lists of ``rows``, where list i is ``values[offsets[i]:offsets[i + 1]]``."""
     lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
     return lists.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False)
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values so that every input bit reaches every output bit."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def hash_strings(strings: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each string, the same in every process."""
+    data, offsets = string_bytes(strings)
+    lengths = np.diff(offsets)
+    out = np.zeros(len(lengths), np.uint64)
+    if len(data):
+        place = np.arange(len(data)) - np.repeat(offsets[:-1], lengths)
+        powers = np.full(int(lengths.max()), 0x9E3779B97F4A7C15, np.uint64)
+        powers[0] = 1
+        filled = lengths > 0
+        out[filled] = np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * np.cumprod(powers)[place], offsets[:-1][filled])
+    return mix(out + lengths.astype(np.uint64))
