@@ -5,12 +5,13 @@ others don't, each with its share of abusive uses. Its entries form a trie, and
 words are matched against the trie and the Levenshtein automata of its terms at
 once: a state is the set of trie nodes that a word's letters can reach with up
 to one edit. States and steps are worked out when first met and then reused.
-Misspelled forms count by how abusive their kind proved in the labelled texts.
+Misspelled forms that the labelled texts hold count by their own use there.
 
-Each match is weighed by its context: within quotation marks or shortly after a
-word of reporting it counts little. A document's score combines its matches as
-independent evidence. Texts without matches, empty and null ones included, get
-a low base score.
+A match is evidence by how rarely as long a harmless text would hold it by
+chance. It is weighed by its context: within quotation marks or shortly after a
+word of reporting it counts little. A document's score adds the evidence to the
+odds of abuse. Texts without matches, empty and null ones included, get a low
+base score.
 """
 
 from __future__ import annotations
@@ -29,11 +30,13 @@ from ridelens.storage import materialize
 #: Labelled documents that the lexicon is learned from, at most, and the most entries it may hold.
 LABELLED, ENTRIES = 20_000, 5_000
 #: An entry occurs in this share of the abusive documents and three of them at least, and mostly there.
-LEAST_SHARE, LEAST_PRECISION = 0.02, 0.9
-STEM_LETTERS = (4, 5, 6)
+LEAST_SHARE, LEAST_PRECISION, STEM_PRECISION = 0.02, 0.9, 0.6
+#: Letters of a stem, and how many words an abusive stem has at least.
+STEM_LETTERS, STEM_WORDS = (3, 4, 5, 6, 7, 8), 5
 FUZZY_LETTERS = 5  # shorter words must match exactly
-WINDOW, QUOTED = 6, 0.2
-BASE_SCORE, REJECT = 0.02, 0.3
+WINDOW, QUOTED, MISSPELLED = 6, 0.2, 0.6
+#: Matches that an abusive document has, about; the odds of abuse before any evidence; the score without a match.
+MATCHES, PRIOR_ODDS, BASE_SCORE, REJECT = 2.0, 0.1, 0.02, 0.3
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’…–—¿¡。"
 QUOTES = r'["\x{201c}\x{201d}\x{201e}\x{ab}\x{bb}]'
 REPORTING = ["said", "says", "wrote", "writes", "quoted", "quote", "called", "word", "term", "slur"]
@@ -42,8 +45,9 @@ REPORTING = ["said", "says", "wrote", "writes", "quoted", "quote", "called", "wo
 class LexiconAutomaton:
     """The trie of the lexicon read with up to one edit."""
 
-    def __init__(self, words: dict[str, float], stems: dict[str, float], misspelled: dict[str, float], known: dict[str, float]) -> None:
-        self.words, self.stems, self.misspelled, self.known = words, stems, misspelled, known
+    def __init__(self, words: dict[str, float], stems: dict[str, float], harmless: set[str], rare: float) -> None:
+        """``words`` and ``stems`` have each entry's share among the words of harmless texts, ``rare`` is that of a word never seen there."""
+        self.words, self.stems, self.harmless, self.rare = words, stems, harmless, rare
         self.next: list[dict[str, int]] = [{}]
         self.ends: list[str | None] = [None]
         for word in words:
@@ -90,15 +94,16 @@ class LexiconAutomaton:
                 return []
         return sorted({self.ends[n] for n, _ in self.sets[state] if self.ends[n]})
 
-    def weight(self, word: str) -> float:
-        """How likely a use of ``word`` is abusive, 0 if it matches nothing."""
+    def match(self, word: str) -> tuple[float, float]:
+        """The share of a match among harmless words and how much it counts; (0, 0) without a match."""
         if word in self.words:
-            return self.words[word]
-        if word in self.known:
-            return self.known[word]
-        stems = [self.stems[word[:n]] for n in STEM_LETTERS if word[:n] in self.stems]
-        near = self.lookalikes(word) if len(word) >= FUZZY_LETTERS else []
-        return max([0.0, *stems, *(self.misspelled.get(w, 0.5) for w in near)])
+            return self.words[word], 1.0
+        stems = [self.stems[word[:n]] for n in STEM_LETTERS if n < len(word) and word[:n] in self.stems]
+        if stems:
+            return min(stems), 1.0
+        if len(word) >= FUZZY_LETTERS and word not in self.harmless and self.lookalikes(word):
+            return self.rare, MISSPELLED
+        return 0.0, 0.0
 
 
 def plain_words(words: pa.StringArray) -> pa.StringArray:
@@ -124,33 +129,41 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> LexiconAutomaton:
     chosen = labels.where("toxic IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(LABELLED)
     texts = docs.join(F.broadcast(chosen), "id").select("text", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["text"])
     texts = materialize(texts, "labelled-texts")
-    least = max(3.0, LEAST_SHARE * texts.where("toxic = 1").count())
+    other_words = F.sum(F.when(F.col("toxic") == 1, 0).otherwise(F.size(F.split("text", r"\s+"))))
+    abusive, size = texts.agg(F.count_if(F.col("toxic") == 1), other_words).first()
+    least, size = max(3.0, LEAST_SHARE * abusive), max(size or 0, 1)
     counts = texts.mapInArrow(_count_words, "word string, toxic long, other long")
     counts = materialize(counts.where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "word-counts")
-    share = (F.col("toxic") + 0.5) / (F.col("toxic") + F.col("other") + 1)
-    telling = (F.col("toxic") >= least) & (share >= LEAST_PRECISION - 0.5 / (F.col("toxic") + 1))
 
-    def entries(table: DataFrame) -> dict[str, float]:
-        return {r[0]: r[1] for r in table.where(telling).orderBy(F.desc("toxic"), "word").limit(ENTRIES).select("word", share).collect()}
-
-    words = entries(counts)
-    stems = counts.where(~F.col("word").isin(list(words)) if words else F.lit(True)).select(
-        F.explode(F.transform(F.array(*map(F.lit, STEM_LETTERS)), lambda n: F.when(F.length("word") > n, F.col("word").substr(F.lit(1), n)))).alias("word"), "toxic", "other"
+    def entries(table: DataFrame, precision: float) -> dict[str, float]:
+        """The telling words or stems with their share among harmless words.
+
+        An entry belongs to one language, whose part of the texts shows in how
+        many of the abusive documents use the entry. A stem gives way to a
+        longer one that has most of its abusive uses.
+        """
+        telling = table.where((F.col("toxic") >= least) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("other"))))
+        found = {r[0]: r[1:] for r in telling.orderBy(F.desc("toxic"), "word").limit(ENTRIES).select("word", "toxic", "other").collect()}
+        longer = {w[:n] for w, (toxic, _) in found.items() for n in STEM_LETTERS if n < len(w) and w[:n] in found and toxic >= 0.8 * found[w[:n]][0]}
+        return {w: (other + 0.5) / size / min(1.0, toxic / abusive / MATCHES) for w, (toxic, other) in found.items() if w not in longer}
+
+    start = F.when(F.length("word") > F.col("n"), F.expr("substr(word, 1, n)"))
+    stems = counts.select("*", F.explode(F.array(*map(F.lit, STEM_LETTERS))).alias("n")).select(start.alias("word"), "toxic", "other")
+    stems = stems.where("word IS NOT NULL").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.count_if(F.col("toxic") > F.col("other")).alias("words")
     )
-    stems = entries(stems.where("word IS NOT NULL").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
-    bare = LexiconAutomaton(words, {}, {}, {})
+    stems = entries(stems.where(F.col("words") >= STEM_WORDS), STEM_PRECISION)
+    words = entries(counts, LEAST_PRECISION)
+    words = {w: p for w, p in words.items() if not any(w[:n] in stems for n in STEM_LETTERS if n < len(w))}
+    bare = LexiconAutomaton(words, stems, set(), 0.5 / size)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield b.filter(pa.array([w not in bare.words and len(w) >= FUZZY_LETTERS and bool(bare.lookalikes(w)) for w in b.column("word").to_pylist()], pa.bool_()))
+            yield b.filter(pa.array([bare.match(w)[1] == MISSPELLED for w in b.column("word").to_pylist()], pa.bool_()))
 
-    known, seen = {}, {w: [1, 2] for w in words}
-    for word, toxic, other in counts.mapInArrow(near, counts.schema).orderBy(F.desc("other"), "word").limit(ENTRIES).collect():
-        known[word] = toxic / (toxic + other + 1)
-        for w in bare.lookalikes(word):
-            seen[w][0] += toxic > other
-            seen[w][1] += 1
-    return LexiconAutomaton(words, stems, {w: a / n for w, (a, n) in seen.items()}, known)
+    alike = counts.where("other > 0").mapInArrow(near, counts.schema)
+    harmless = {r[0] for r in alike.orderBy(F.desc("other"), "word").limit(ENTRIES).select("word").collect()}
+    return LexiconAutomaton(words, stems, harmless, 0.5 / size)
 
 
 def score(docs: DataFrame, lexicon: LexiconAutomaton) -> DataFrame:
@@ -161,9 +174,12 @@ def score(docs: DataFrame, lexicon: LexiconAutomaton) -> DataFrame:
             offsets, codes, words = word_pool(part.column("text"))
             plain = plain_words(words)
             coded = plain.dictionary_encode()
-            weights = np.fromiter(map(lexicon.weight, coded.dictionary.to_pylist()), np.float64, len(coded.dictionary))
-            weights = weights[coded.indices.to_numpy(zero_copy_only=False)] if len(codes) else weights
-            hits = np.flatnonzero(weights[codes] > 0) if len(codes) else np.zeros(0, np.int64)
+            share, weight = np.array([lexicon.match(w) for w in coded.dictionary.to_pylist()] or [(0.0, 0.0)]).T
+            if not len(codes):
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.full(part.num_rows, BASE_SCORE))], names=["id", "score"])
+                continue
+            kinds = coded.indices.to_numpy(zero_copy_only=False)[codes]
+            hits = np.flatnonzero(weight[kinds] > 0)
             owner = np.searchsorted(offsets, hits, side="right") - 1
             quotes = pc.count_substring_regex(words, QUOTES).to_numpy(zero_copy_only=False)
             reports = pc.is_in(plain, pa.array(REPORTING)).to_numpy(zero_copy_only=False)
@@ -171,13 +187,15 @@ def score(docs: DataFrame, lexicon: LexiconAutomaton) -> DataFrame:
             for step in range(-WINDOW, WINDOW + 1):
                 at = np.clip(hits + step, offsets[owner], offsets[owner + 1] - 1)
                 inside = at == hits + step
-                mark = inside & (quotes[codes[at]] > 0) if len(hits) else left
+                mark = inside & (quotes[codes[at]] > 0)
                 left |= mark & (step <= 0)
                 right |= mark & (step >= 0)
-                told |= inside & (step < 0) & reports[codes[at]] if len(hits) else told
-            doubt = np.log1p(-np.minimum(weights[codes[hits]] * np.where((left & right) | told, QUOTED, 1.0), 0.999)) if len(hits) else np.zeros(0)
-            total = np.bincount(owner, doubt, part.num_rows) if len(hits) else np.zeros(part.num_rows)
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(1 - (1 - BASE_SCORE) * np.exp(total))], names=["id", "score"])
+                told |= inside & (step < 0) & reports[codes[at]]
+            chance = share[kinds[hits]] * np.diff(offsets)[owner]  # matches that a harmless text of this length has
+            gain = np.log1p(MATCHES / np.maximum(chance, 1e-300)) * weight[kinds[hits]] * np.where((left & right) | told, QUOTED, 1.0)
+            odds = np.bincount(owner, gain, part.num_rows) - MATCHES + np.log(PRIOR_ODDS)
+            found = np.where(np.bincount(owner, minlength=part.num_rows) > 0, 1 / (1 + np.exp(-odds)), 0.0)
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.maximum(found, BASE_SCORE))], names=["id", "score"])
 
     return docs.mapInArrow(run, "id long, score double")
 
