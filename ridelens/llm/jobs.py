@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelens.llm import byte_pairs, language_id, packing, repeated_text, toxicity
 from ridelens.llm import near_duplicates as near_duplicate
+from ridelens.llm import personal_data as personal_data_spans
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -76,3 +77,15 @@ def language_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     found = language_id.predict_language(docs, docs.where(fold("doc_id", 3) != 1))
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much personal data of each kind every document holds, and where."""
+    found = personal_data_spans.personal_spans(table(spark, tables_dir, "documents"))
+    kinds = list(personal_data_spans.PATTERNS)
+    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(kinds)]
+    every = F.array_sort(F.concat("base", "added"))
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data_spans.span_text(F.col("base")), 256).alias("base_sha256"),
+        personal_data_spans.span_text(every).alias("spans"),
+    )
