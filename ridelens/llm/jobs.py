@@ -8,9 +8,10 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_pairs, language_id, packing, repeated_text, toxicity
+from ridelens.llm import byte_pairs, language_id, largest_products, nearest_vectors, packing, repeated_text, toxicity, web_archives
 from ridelens.llm import near_duplicates as near_duplicate
 from ridelens.llm import personal_data as personal_data_spans
+from ridelens.storage import run_location
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -89,3 +90,27 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *counts, F.sha2(personal_data_spans.span_text(F.col("base")), 256).alias("base_sha256"),
         personal_data_spans.span_text(every).alias("spans"),
     )
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages into web archives and read every record back."""
+    folder = run_location(spark, "archives")
+    index = web_archives.write_archives(table(spark, tables_dir, "pages"), folder, date="2025-01-01T00:00:00Z")
+    found = web_archives.read_records(index, folder)
+    return found.select(
+        "page_id",
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_vectors.nearest_vectors(table(spark, tables_dir, "embeddings"), F.col("id") % 100 == 0, 10)
+
+
+def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest whole-number products of every fiftieth vector."""
+    return largest_products.largest_products(table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0, 5)
