@@ -29,8 +29,8 @@ from ridelens.storage import materialize
 
 #: Labelled documents that the lexicon is learned from, at most, and the most entries it may hold.
 LABELLED, ENTRIES = 20_000, 5_000
-#: An entry occurs in this share of the abusive documents and three of them at least, and mostly there.
-LEAST_SHARE, LEAST_PRECISION, STEM_PRECISION = 0.02, 0.9, 0.6
+#: An entry occurs in this share of the abusive documents and four times at least, and mostly there.
+LEAST_SHARE, LEAST_PRECISION, STEM_PRECISION = 0.05, 0.9, 0.6
 #: Letters of a stem, and how many words an abusive stem has at least.
 STEM_LETTERS, STEM_WORDS = (3, 4, 5, 6, 7, 8), 5
 FUZZY_LETTERS = 5  # shorter words must match exactly
@@ -131,7 +131,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> LexiconAutomaton:
     texts = materialize(texts, "labelled-texts")
     other_words = F.sum(F.when(F.col("toxic") == 1, 0).otherwise(F.size(F.split("text", r"\s+"))))
     abusive, size = texts.agg(F.count_if(F.col("toxic") == 1), other_words).first()
-    least, size = max(3.0, LEAST_SHARE * abusive), max(size or 0, 1)
+    least, size = max(4.0, LEAST_SHARE * abusive), max(size or 0, 1)
     counts = texts.mapInArrow(_count_words, "word string, toxic long, other long")
     counts = materialize(counts.where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "word-counts")
 

@@ -31,6 +31,8 @@ from ridelens.storage import materialize
 LEAST_REVISIT_BYTES = 1000
 #: Records with at most GAP bytes between them are read in one range of at most RANGE bytes (or one record).
 GAP, RANGE = 65_536, 8_000_000
+#: Archive bytes that a reading task gets, about. The index itself is too small to be dealt out by its size.
+TASK_BYTES = 16_000_000
 INDEX = "page_id long, archive string, offset long, length long, url string, digest string, record_type string"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string"
 
@@ -145,5 +147,6 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         if source is not None:
             source.close()
 
-    places = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    tasks = max(1, -(-(index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES))
+    places = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return places.mapInArrow(run, RECORDS)
