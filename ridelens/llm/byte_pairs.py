@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ridelens.llm.text_batches import gather_lists, list_offsets, string_bytes, text_slices
+from ridelens.llm.text_batches import SLICE_BYTES, gather_lists, list_offsets, string_bytes, text_slices
 
 #: Unicode white space, as a character class without its brackets.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -202,20 +202,21 @@ def encode_texts(vocabulary: PairVocabulary, texts: pa.StringArray) -> pa.ListAr
     coded = chunks.flatten().dictionary_encode()
     offsets, codes, size = list_offsets(chunks), coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), len(coded.dictionary)
     plain = coded.dictionary.to_pylist()
-    codes = codes + size  # the same chunk after a space
-    codes[offsets[:-1]] -= size
-    pool = plain + [" " + c for c in plain]
+    if not vocabulary.marks_ends:
+        codes += size  # the same chunk after a space
+        codes[offsets[:-1]] -= size
+    del chunks, coded
     rows = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
     if len(rows):
         seen: dict[str, int] = {}
         lists = [[seen.setdefault(c, len(seen)) for c in _cut_uneven(t, special)] for t in texts.take(pa.array(rows)).to_pylist()]
         own = dict(zip(rows.tolist(), lists))
-        parts = [np.array(own[i], np.int64) + len(pool) if i in own else codes[offsets[i] : offsets[i + 1]] for i in range(len(texts))]
+        parts = [np.array(own[i], np.int64) + 2 * size if i in own else codes[offsets[i] : offsets[i + 1]] for i in range(len(texts))]
         codes, offsets = np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
-        pool += list(seen)
+        uneven = list(seen)
     used, codes = np.unique(codes, return_inverse=True)
     names, cut = dict(vocabulary.special), word_tokens if vocabulary.marks_ends else PRE_TOKEN.findall
-    entries = [pool[i] for i in used.tolist()]
+    entries = [plain[i] if i < size else " " + plain[i - size] if i < 2 * size else uneven[i - 2 * size] for i in used.tolist()]
     ids, starts = encode_pool(vocabulary, [[] if e in names else cut(e) for e in entries])
     for i in [i for i, e in enumerate(entries) if e in names]:
         ids = np.insert(ids, starts[i], names[entries[i]])
@@ -232,7 +233,7 @@ def encode(docs: DataFrame, vocabulary: PairVocabulary, text: str = "text", ids:
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text):
+        for part in text_slices(batches, text, SLICE_BYTES // 2):  # another worker decodes at the same time
             tokens = encode_texts(vocabulary, part.column(text))
             yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), tokens.cast(arrow.field(ids).type)], schema=arrow)
 

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 16_000_000
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in order, in slices of at most ``SLICE_BYTES`` of text; null texts become empty."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, in slices of at most ``size`` bytes of text; null texts become empty."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -24,8 +24,9 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
             start = stop
 
 
