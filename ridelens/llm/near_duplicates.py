@@ -11,8 +11,8 @@
 3. Documents that agree in a whole band of coordinates share a bucket. Within a
    bucket, all members are compared with one pivot on their exact shingles,
    never with each other. Members that aren't similar to the pivot are compared
-   with the next pivot, until none is left. By the triangle inequality, a member
-   near the pivot stays only while it can still match one of those.
+   with the next pivot, until none is left. A link between such a member and one
+   that the pivot took is found in another bucket of the two, or through others.
 4. Linked documents form classes, named by their smallest id.
 
 Words are compared in lower case without surrounding punctuation. A text of
@@ -152,27 +152,23 @@ def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b) pairs of similar documents that share a bucket; ``members`` has (key, id).
 
     Each round compares a bucket's members with its pivot, and goes on with those
-    that may still have an unfound partner.
+    that aren't similar to it. The pairs are stored first, so that Spark knows
+    how few they are and reads only their shingles.
     """
     links = None
-    members = members.withColumn("far", F.lit(True))  # not similar to any pivot so far
     while True:
-        pivots = members.groupBy("key").agg(F.count("*").alias("n"), F.min(F.when(F.col("far"), F.col("id"))).alias("pivot"))
-        pivots = pivots.where("n > 1 AND pivot IS NOT NULL").select("key", "pivot")
+        pivots = members.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1").select("key", "pivot")
         members = materialize(members.join(pivots, "key").where("id <> pivot"), "bucket-members")
         if members.isEmpty():
             return links if links is not None else members.select(F.col("id").alias("a"), F.col("id").alias("b"))
-        pairs = members.select("pivot", "id").distinct()
-        both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("others")), "pivot")
+        pairs = materialize(members.select("pivot", "id").distinct(), "pairs")
+        others = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("others")).join(pairs.select("pivot").distinct(), "pivot", "left_semi")
+        both = sets.join(pairs, "id").join(others, "pivot")
         shared = F.size(F.array_intersect("shingles", "others"))
-        likeness = shared / (F.size("shingles") + F.size("others") - shared)
-        compared = materialize(both.select("pivot", "id", likeness.alias("likeness")), "bucket-pairs")
-        new = compared.where(F.col("likeness") >= SIMILARITY).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
-        links = new if links is None else links.union(new)
-        scored = members.join(compared, ["pivot", "id"]).withColumn("far", F.col("far") & (F.col("likeness") < SIMILARITY))
-        nearest = scored.where("far").groupBy("key").agg(F.max("likeness").alias("nearest"))
-        slack = 1 - SIMILARITY + 1e-9
-        members = scored.join(nearest, "key").where(F.col("far") | (F.col("likeness") <= F.col("nearest") + slack)).select("key", "id", "far")
+        similar = shared >= SIMILARITY * (F.size("shingles") + F.size("others") - shared)
+        new = materialize(both.where(similar).select("pivot", "id"), "similar-pairs")
+        links = new.toDF("a", "b") if links is None else links.union(new)
+        members = members.join(new, ["pivot", "id"], "left_anti").select("key", "id")
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
