@@ -73,7 +73,7 @@ def throw_darts(elements: np.ndarray, owner: np.ndarray, size: int, weights: np.
         cells = np.ceil(weights).astype(np.int64)
         cell = np.arange(cells.sum()) - np.repeat(np.cumsum(cells) - cells, cells)
         share = np.minimum(np.repeat(weights, cells) - cell, 1.0)
-        elements, owner = mix(np.repeat(elements, cells) + cell.astype(np.uint64)), np.repeat(owner, cells)
+        elements, owner = mix(np.repeat(elements, cells) ^ mix(cell.astype(np.uint64) + np.uint64(1))), np.repeat(owner, cells)
     signatures = np.full(size * COORDINATES, np.iinfo(np.uint64).max, np.uint64)
     counts = np.bincount(owner, minlength=size)
     reach = COORDINATES * (np.log(COORDINATES) + 2) / np.maximum(counts, 1)
