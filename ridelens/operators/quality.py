@@ -42,9 +42,10 @@ def late_row_report(trips: DataFrame, mapping: Mapping[str, str] = C.PROVIDERS)
     ``months_off`` is the request month minus the file month (negative for
     late rows, which revise an earlier month of the stored cube when the file
     is applied). ``cube_trips`` counts those rows with miles, as the cube does.
+    A file without a month in its name has no rows here.
     """
     kept = decode_providers(trips, mapping).filter(F.col("request_datetime").isNotNull())
-    file_month = F.to_date(F.concat(F.regexp_extract("source_file", FILE_MONTH_PATTERN, 1), F.lit("-01")))
+    file_month = F.concat(F.regexp_extract("source_file", FILE_MONTH_PATTERN, 1), F.lit("-01")).try_cast("date")
     kept = kept.withColumns({"file_month": file_month, "request_month": F.trunc(F.to_date("request_datetime"), "month")})
     off = kept.filter(F.col("file_month") != F.col("request_month"))
     g = off.groupBy("source_file", "file_month", "request_month").agg(

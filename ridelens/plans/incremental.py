@@ -95,8 +95,11 @@ class FileLedgerStore:
 
 
 def file_order(trips: DataFrame) -> list[str]:
-    """Distinct source files in name order (one small row per file)."""
-    return [r.source_file for r in trips.select("source_file").distinct().orderBy("source_file").collect()]
+    """Distinct source files in name order (one small row per file); rows without a file name are an error."""
+    names = [r.source_file for r in trips.select("source_file").distinct().orderBy("source_file").collect()]
+    if None in names:
+        raise ValueError("some trip rows have no source_file, so their file can't be applied")
+    return names
 
 
 def apply_files(

@@ -73,13 +73,17 @@ class Tables:
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.parquet")
 
+    def _unnamed(self) -> bool:
+        """Whether the trip files lack the name column, as published monthly files do; their own names then fill it."""
+        return "source_file" not in self.spark.read.parquet(self.path(TRIPS)).columns
+
     def raw_trips(self) -> DataFrame:
         """Trip rows as stored, NaN kept."""
-        return trips.read_trip_files(self.spark, self.path(TRIPS))
+        return trips.read_trip_files(self.spark, self.path(TRIPS), self._unnamed())
 
     def trips(self) -> DataFrame:
         """Trip rows with NaN read as NULL."""
-        return trips.scan_trips(self.spark, self.path(TRIPS))
+        return trips.scan_trips(self.spark, self.path(TRIPS), self._unnamed())
 
     def trip_zones(self) -> DataFrame:
         """Licence and pickup zone of every trip row."""

@@ -19,7 +19,8 @@ def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v, digits: int | None):
+    """A value in one form for both engines, rounded if ``digits`` is given."""
     if v is None:
         return None
     if isinstance(v, bool):
@@ -27,6 +28,8 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
+        if digits is None:
+            return v
         return round(v, digits) if abs(v) < 1e6 else float(f"{v:.{digits + 6}g}")
     if isinstance(v, int):
         return float(v) if abs(v) < 2**53 else v
@@ -42,8 +45,9 @@ def _key(row):
 
 
 def normalise(rows, digits: int = 6):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    """Rows in the order of their rounded values, themselves unrounded."""
+    order = sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in (_norm(v, digits) for v in r)))
+    return [tuple(_norm(v, None) for v in r) for r in order]
 
 
 def close(a, b, rel: float = 1e-6) -> bool:
