@@ -23,10 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.text_batches import SLICE_BYTES, hash_strings, mix, string_bytes, text_slices, word_pool
+from ridelens.llm.text_batches import hash_strings, mix, string_bytes, text_slices, word_pool
 
-#: Documents of each language that the model learns from, at most.
-SAMPLE_PER_LANGUAGE = 250
+#: Documents of each language that the model learns from, at most, and their greatest length.
+SAMPLE_PER_LANGUAGE, SAMPLE_CHARACTERS = 250, 32_000
 CHAIN, TABLE_BITS, PASSES, RATE, DECAY = 48, 18, 4, 0.3, 1e-4
 UNKNOWN = "und"
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "0123456789«»“”„‘’…–—。"
@@ -170,7 +170,7 @@ def label_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def predict_language(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """(doc_id, lang_pred, score) of every document, learned from ``known`` documents (doc_id, text, lang)."""
-    known = known.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & (F.length(text) <= SLICE_BYTES // 500))
+    known = known.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & (F.length(text) <= SAMPLE_CHARACTERS))
     sample = None
     for value in sorted(r[0] for r in known.select(lang).distinct().collect()):
         part = known.where(F.col(lang) == value).orderBy(F.xxhash64(doc_id), doc_id).limit(SAMPLE_PER_LANGUAGE)

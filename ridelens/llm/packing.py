@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.byte_pairs import PairVocabulary, encode_texts
-from ridelens.llm.text_batches import text_slices
+from ridelens.llm.text_batches import SLICE_BYTES, text_slices
 
 #: Tokens planned at once in a task.
 SEGMENT = 4_000_000
@@ -142,7 +142,7 @@ def pack(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(length, closes, TaskContext.get().partitionId() << 32)
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", 2 * SLICE_BYTES):
             tokens = encode_texts(vocabulary, part.column("text"))
             ends = tokens.offsets.to_numpy()[1:].astype(np.int64)
             sizes = np.diff(ends, prepend=0) + 1
