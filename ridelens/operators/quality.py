@@ -6,12 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ridelens import constants as C
 from ridelens.operators.prepare import attach_borough, decode_providers, provider_of, wait_seconds
 from ridelens.operators.quantiles import DEFAULT_ACCURACY, approx_quantiles, cap_column, exact_percentile
-from ridelens.storage import materialize
 
 # Month of a trip file, from names ending in '_YYYY-MM.parquet'.
 FILE_MONTH_PATTERN = r"_(\d{4}-\d{2})\.parquet$"
@@ -121,54 +119,16 @@ def trip_quarantine(raw_trips: DataFrame, mapping: Mapping[str, str] = C.PROVIDE
     return raw_trips.select(*QUARANTINE_COLUMNS, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-# Shared row hashes up to this many are broadcast to the candidate scan.
-DUPLICATE_BROADCAST_ROWS = 2_000_000
-
-
-def _copies_by_full_row(all_columns: DataFrame) -> DataFrame:
-    """Per file: rows and distinct rows by grouping on every column (one wide shuffle)."""
-    groups = all_columns.groupBy(*all_columns.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return groups.groupBy("source_file").agg(
-        F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    )
-
-
-def duplicate_report(all_columns: DataFrame, broadcast_rows: int = DUPLICATE_BROADCAST_ROWS) -> DataFrame:
+def duplicate_report(all_columns: DataFrame) -> DataFrame:
     """Per trip file: rows, distinct rows and extra copies of exactly repeated rows.
 
-    Rows are compared on every column; NULL equals NULL and NaN equals NaN.
-    Copies share a 64-bit hash of the whole row, so a first aggregate over
-    (source_file, hash) - two narrow columns, combined map-side - finds every
-    hash that occurs more than once, and only those are stored. When few rows
-    share a hash, that list is broadcast to a second scan, and only rows
-    sharing a hash (true copies or rare collisions) are grouped on their full
-    value. When many do, the whole table is grouped on every column instead.
-    Both ways are exact; the first avoids shuffling whole rows of a table that
-    has few copies.
+    Rows are compared on every column; NULL equals NULL and NaN equals NaN. One
+    scan and one shuffle of whole rows, after copies in the same task are folded.
     """
-    cols = all_columns.columns
-    # -0.0 + 0.0 is 0.0, so values that group together also hash together.
-    norm = [
-        (F.col(c) + F.lit(0.0)) if isinstance(all_columns.schema[c].dataType, (T.DoubleType, T.FloatType)) else F.col(c)
-        for c in cols
-    ]
-    hashed = all_columns.withColumn("_h", F.xxhash64(*norm))
-    shared = materialize(
-        hashed.groupBy("source_file", "_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1),
-        "duplicate_hashes",
+    groups = all_columns.groupBy(*all_columns.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counts = groups.groupBy("source_file").agg(
+        F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    if shared.limit(broadcast_rows + 1).count() > broadcast_rows:
-        counts = _copies_by_full_row(all_columns)
-    else:
-        rows = all_columns.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-        in_shared = shared.groupBy("source_file").agg(F.sum("_n").alias("_in_shared"))
-        candidates = hashed.join(F.broadcast(shared.select("source_file", "_h")), ["source_file", "_h"], "left_semi")
-        distinct_shared = _copies_by_full_row(candidates.drop("_h")).select(
-            "source_file", F.col("distinct_rows").alias("_distinct")
-        )
-        out = rows.join(in_shared, "source_file", "left").join(distinct_shared, "source_file", "left")
-        distinct = F.col("rows") - F.coalesce("_in_shared", F.lit(0)) + F.coalesce("_distinct", F.lit(0))
-        counts = out.select("source_file", F.col("rows").cast("bigint").alias("rows"), distinct.cast("bigint").alias("distinct_rows"))
     return counts.withColumn("extra_copies", F.col("rows") - F.col("distinct_rows"))
 
 

@@ -1,33 +1,24 @@
-"""Per-group percentiles that stay distributed.
-
-``exact_percentile`` returns the exact linearly interpolated percentile per
-group (sorted v0..v(n-1), position (n - 1) * p) without sorting a whole group
-in one task and without Spark's exact ``percentile`` aggregate, whose buffer
-holds every distinct value of a group in memory:
-
-1. One pass computes each group's exact count and an approximate quantile
-   sketch (mergeable, fixed size per group), which brackets the two target
-   ranks by a value band [lo, hi].
-2. A second pass counts, per group, the values below ``lo`` and inside the
-   band, which proves that both target ranks fall inside the band.
-3. While a group's band holds more than ``band_rows`` values (a hot group:
-   the band is a fixed fraction of the group, so it grows with it), an exact
-   equal-width histogram of the band, counted per group and bucket (so a hot
-   group spreads over many tasks), keeps only the buckets holding the target
-   ranks, bounded by those buckets' own smallest and largest values.
-4. Only the remaining band values are ranked, and the two values at the
-   target ranks are interpolated. A band of one repeated value needs no
-   ranking at all.
-
-A group whose band fails the proof in step 2 (the sketch's error bound makes
-this rare) is answered by Spark's exact ``percentile`` aggregate, so results
-are always exact. The per-group bounds are stored after step 2 (one small row
-per group), so that pass runs once and the fallback scan is planned only when
-a group needs it.
+"""Per-group percentiles that stay distributed, for groups of any size.
+
+``approx_quantiles`` reads the values once: Spark's quantile sketch has a fixed
+size per group and merges across tasks.
+
+``exact_percentile`` returns the linearly interpolated percentile per group
+(sorted v0..v(n-1), position (n - 1) * p) in two reads:
+
+1. A sketch per group encloses the two target ranks in a band [lo, hi].
+2. The band's rows are counted per distinct value, and those below it in one
+   row of their own. Repeated values fold before the shuffle.
+3. The counts are stored in ranges of (group, value). A running sum inside each
+   range, on top of the sums of the ranges before it, gives every value's rank,
+   so no task holds more than one range, however large a group is.
+
+Spark's own exact ``percentile`` keeps every distinct value of a group in one buffer.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,164 +28,72 @@ from ridelens.storage import materialize
 
 DEFAULT_ACCURACY = 10_000
 
-# Most band values one ranking task takes; larger bands are narrowed first.
-BAND_ROWS = 2_000_000
-
-# Buckets per narrowing pass, and the most passes before a band is ranked as it is.
-NARROW_BUCKETS = 4096
-NARROW_PASSES = 8
-
-
-# Groups with fewer values than this take the exact nearest-rank value instead of the sketch.
-SMALL_GROUP = 1000
+# Even steps from the smallest to the largest value that a sketch is asked for.
+STEPS = 400
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact non-null count ``n`` and, in ``_q``, one value of the group per probability.
 
-    Each value's 0-based rank is within ``n / accuracy`` (plus one rank, as the
-    sketch aims at p * n) of p * (n - 1). Groups with fewer than
-    ``SMALL_GROUP`` values, where one rank matters, take the value at the
-    nearest rank to p * (n - 1) from a window over that group alone.
+    Each value's 0-based rank is near p * (n - 1): the nearest one in groups of
+    fewer than ``STEPS`` values, else within n / STEPS. The sketch answers for
+    shares of n, so the share in the middle of the wanted rank is looked up.
     """
-    v = F.col(value)
-    vals = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
-    sketch = vals.groupBy(*by).agg(
-        F.count("_v").alias("n"),
-        F.percentile_approx("_v", list(probs), accuracy).alias("_approx"),
-    )
-    # One row per group (callers group per trip file or per borough and provider),
-    # so the list of small groups is broadcast rather than shuffling every value.
-    small = F.broadcast(sketch.filter(F.col("n") < SMALL_GROUP).select(*by, "n"))
-    ranked = vals.join(small, list(by), "inner").withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*by).orderBy("_v")) - 1
-    )
-    targets = [F.round((F.col("n") - 1) * F.lit(p)).cast("bigint") for p in probs]
-    exact = ranked.groupBy(*by).agg(
-        F.array(*[F.min(F.when(F.col("_r") == t, F.col("_v"))) for t in targets]).alias("_exact")
-    )
-    out = sketch.join(exact, list(by), "left")
-    return out.select(*by, "n", F.coalesce(F.col("_exact"), F.col("_approx")).alias("_q"))
-
-
-def _holds(rank: str) -> Column:
-    """The histogram bucket holds the 0-based rank in column ``rank``."""
-    return (F.col("_before") <= F.col(rank)) & (F.col(rank) < F.col("_before") + F.col("_c"))
+    n = F.count(value)
+    steps = F.percentile_approx(value, [i / STEPS for i in range(STEPS + 1)], accuracy)
+    sketch = df.groupBy(*by).agg(n.alias("n"), steps.alias("_steps")).filter(F.col("n") > 0)
+    shares = [(F.round((F.col("n") - 1) * F.lit(p)) + 0.5) / F.col("n") for p in probs]
+    return sketch.select(*by, "n", F.array(*[F.get("_steps", F.round(s * STEPS).cast("int")) for s in shares]).alias("_q"))
 
 
-def narrow_bands(vals: DataFrame, by: Sequence[str], state: DataFrame, buckets: int = NARROW_BUCKETS) -> DataFrame:
-    """One narrowing pass over the groups in ``state`` (one row per group).
+def _bands(vals: DataFrame, by: Sequence[str], p: float, accuracy: int) -> DataFrame:
+    """Per group: count ``n`` and two values ``_lo`` and ``_hi`` that enclose the ranks around p * (n - 1).
 
-    ``state`` carries each group's band [_lo, _hi] with ``_lo < _hi``, the exact
-    count ``_below`` of values under it and the target ranks ``_k0`` and
-    ``_k1`` inside it. Band values are counted per (group, equal-width
-    bucket), so the pass is a map-side combined aggregate however large a
-    group is; the cumulative count runs over at most ``buckets`` rows per
-    group. The result is the same columns for a band of only the buckets
-    holding the two ranks, with exact ``_below`` and ``_band`` counts.
+    The sketch is asked at distances 1, 1/2, 1/4, ... from p. Each group takes the
+    smallest distance that covers the sketch's error and a few ranks.
     """
-    keys = list(by)
-    bounds = F.broadcast(state.select(*keys, "_lo", "_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
-    hist = (
-        vals.join(bounds, keys, "inner")
-        .filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        .groupBy(*keys, bucket.alias("_b"))
-        .agg(F.count("_v").alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
-    )
-    upto = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.join(F.broadcast(state.select(*keys, "_below", "_k0", "_k1")), keys, "inner").withColumn(
-        "_before", F.col("_below") + F.sum("_c").over(upto) - F.col("_c")
-    )
-    picked = hist.groupBy(*keys).agg(
-        F.min(F.when(_holds("_k0"), F.col("_bmin"))).alias("_lo"),
-        F.max(F.when(_holds("_k1"), F.col("_bmax"))).alias("_hi"),
-        F.min(F.when(_holds("_k0"), F.col("_before"))).alias("_below"),
-        F.max(F.when(_holds("_k1"), F.col("_before") + F.col("_c"))).alias("_end"),
-    )
-    rest = state.drop("_lo", "_hi", "_below", "_band")
-    return rest.join(picked, keys, "inner").select(
-        *rest.columns, "_lo", "_hi", "_below", (F.col("_end") - F.col("_below")).alias("_band")
-    )
+    distances = [2.0**-i for i in range(max(1, int(math.log2(accuracy))))]
+    shares = [max(0.0, p - d) for d in distances] + [min(1.0, p + d) for d in distances]
+    sketch = vals.groupBy(*by).agg(F.count("_v").alias("n"), F.percentile_approx("_v", shares, accuracy).alias("_s"))
+    nearest = F.floor(-F.log2(F.lit(2.0 / accuracy) + F.lit(3.0) / F.col("n")))
+    at = F.greatest(F.lit(0), F.least(nearest, F.lit(len(distances) - 1))).cast("int")
+    return sketch.select(*by, "n", F.get("_s", at).alias("_lo"), F.get("_s", at + len(distances)).alias("_hi"))
 
 
-def exact_percentile(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    p: float,
-    accuracy: int = DEFAULT_ACCURACY,
-    band_rows: int = BAND_ROWS,
-) -> DataFrame:
+def exact_percentile(df: DataFrame, by: Sequence[str], value: str, p: float, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact interpolated ``p`` percentile of ``value`` per group: columns ``by``, n, cap.
 
-    Groups with no non-null value are absent. No task ranks more than
-    ``band_rows`` values of a group unless ``NARROW_PASSES`` passes could not
-    split its band (values that differ only in their last bits).
+    Groups with no non-null value are absent.
     """
-    vals = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    margin = 3.0 / accuracy
-    lo_p, hi_p = max(0.0, p - margin), min(1.0, p + margin)
-    sketch = approx_quantiles(vals, by, "_v", [lo_p, hi_p], accuracy).select(
-        *by,
-        "n",
-        F.col("_q")[0].alias("_lo"),
-        F.col("_q")[1].alias("_hi"),
-        F.floor((F.col("n") - 1) * F.lit(p)).cast("bigint").alias("_k0"),
-    )
-    sketch = sketch.withColumns(
-        {
-            "_k1": F.least(F.col("_k0") + 1, F.col("n") - 1),
-            "_pos": (F.col("n") - 1) * F.lit(p),
-        }
-    )
-    # One row per group: small enough to broadcast to every task of the value scan.
-    bounds = F.broadcast(sketch)
-    tagged = vals.join(bounds.select(*by, "_lo", "_hi"), list(by), "inner")
-    counts = tagged.groupBy(*by).agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_band"),
-    )
-    # One row per group, stored so that the passes above run once and the
-    # fallback below runs only when some group's bracket fails.
-    proof = materialize(
-        sketch.join(counts, list(by), "inner").withColumns(
-            {"_ok": (F.col("_below") <= F.col("_k0")) & (F.col("_k1") < F.col("_below") + F.col("_band"))}
-        ),
-        "percentile_bounds",
-    )
-    state = proof.filter("_ok").select(*by, "n", "_k0", "_k1", "_pos", "_lo", "_hi", "_below", "_band")
-    wide = (F.col("_band") > band_rows) & (F.col("_lo") < F.col("_hi"))
-    for _ in range(NARROW_PASSES):
-        if state.filter(wide).limit(1).count() == 0:
-            break
-        # One row per group, stored so the next pass and the ranking read it once.
-        state = materialize(narrow_bands(vals, by, state.filter(wide)).unionByName(state.filter(~wide)), "percentile_bands")
-    # A band of one repeated value holds both target values: nothing to rank.
-    flat = state.filter(F.col("_lo") == F.col("_hi")).select(*by, "n", F.col("_lo").alias("cap"))
-    good = F.broadcast(state.filter(F.col("_lo") < F.col("_hi")).select(*by, "_lo", "_hi", "_below", "_k0", "_k1", "_pos", "n"))
-    band = vals.join(good, list(by), "inner").filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy("_v")) - 1 + F.col("_below")
-    band = band.withColumn("_r", rank).filter((F.col("_r") == F.col("_k0")) | (F.col("_r") == F.col("_k1")))
-    picked = band.groupBy(*by).agg(
-        F.first("n").alias("n"),
-        F.first("_pos").alias("_pos"),
-        F.first("_k0").alias("_k0"),
-        F.min(F.when(F.col("_r") == F.col("_k0"), F.col("_v"))).alias("_v0"),
-        F.min(F.when(F.col("_r") == F.col("_k1"), F.col("_v"))).alias("_v1"),
-    )
-    exact = picked.select(
-        *by, "n", (F.col("_v0") + (F.col("_pos") - F.col("_k0")) * (F.col("_v1") - F.col("_v0"))).alias("cap")
-    )
-    exact = exact.unionByName(flat)
-    failed = proof.filter(~F.col("_ok")).select(*by)
-    if failed.limit(1).count() == 0:
-        return exact
-    fallback = vals.join(F.broadcast(failed), list(by), "inner").groupBy(*by).agg(
-        F.count("_v").alias("n"), F.percentile("_v", p).alias("cap")
+    keys = list(by)
+    vals = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    # One row per group, read by the scan below and by the result.
+    bands = materialize(_bands(vals, keys, p, accuracy), "percentile_bands")
+    inside = vals.join(F.broadcast(bands), keys).filter(F.col("_v") <= F.col("_hi"))
+    # Values below the band share the null value, which sorts first.
+    counts = inside.groupBy(*keys, F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialize(counts.repartitionByRange(*keys, "_v").withColumn("_range", F.spark_partition_id()), "percentile_counts")
+
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_sum"))
+    ranges = ranges.select(*keys, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    upto = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_end", F.sum("_c").over(upto)).join(ranges, [*keys, "_range"]).join(F.broadcast(bands), keys)
+
+    position = (F.col("n") - 1) * F.lit(p)
+    lower = F.floor(position)
+    end = F.col("_before") + F.col("_end")
+
+    def holds(rank: Column) -> Column:
+        return (end - F.col("_c") <= rank) & (rank < end)
+
+    upper = F.least(lower + 1, F.col("n") - 1)
+    found = ranked.groupBy(*keys, "n").agg(
+        F.max(F.when(holds(lower), F.col("_v"))).alias("_v0"), F.max(F.when(holds(upper), F.col("_v"))).alias("_v1")
     )
-    return exact.unionByName(fallback)
+    cap = F.col("_v0") + (position - lower) * (F.col("_v1") - F.col("_v0"))
+    missed = F.raise_error(F.lit("the quantile sketch did not enclose the percentile; raise its accuracy"))
+    return found.select(*keys, "n", F.when(cap.isNull(), missed).otherwise(cap).alias("cap"))
 
 
 def cap_column(value: Column, cap: Column) -> Column:

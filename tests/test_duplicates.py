@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 
 from ridelens.operators.quality import duplicate_report
+from ridelens.plans import loads
+from tests.conftest import tables
 
 
 def _key(row):
@@ -38,9 +41,8 @@ def test_duplicates_match_brute_force(spark):
     assert got == want == {"f1": (8, 5, 3), "f2": (4, 2, 2)}
 
 
-def test_duplicates_fall_back_to_full_rows(spark):
-    rows = [("f", i % 3, float(i % 2)) for i in range(12)]
-    df = spark.createDataFrame(rows, "source_file string, a long, b double")
-    narrow = {r.source_file: tuple(r)[1:] for r in duplicate_report(df).collect()}
-    wide = {r.source_file: tuple(r)[1:] for r in duplicate_report(df, broadcast_rows=0).collect()}
-    assert narrow == wide == {"f": (12, 6, 6)}
+def test_duplicates_take_one_scan_and_one_shuffle_of_rows(spark):
+    df = loads.duplicate_trip_report(spark, tables("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*trip_miles", plan)) == 1

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ridelens.operators.prepare import attach_borough, decode_providers, wait_seconds
-from ridelens.operators.quality import fare_per_mile_cap_approx, raw_fare_per_mile, wait_time_quantiles
 from ridelens.operators import quantiles
+from ridelens.operators.quality import fare_per_mile_cap_approx, fare_per_mile_capped, raw_fare_per_mile, wait_time_quantiles
 from ridelens.operators.quantiles import approx_quantiles, exact_percentile
 from ridelens.sources.tables import Tables
 from tests.conftest import tables
@@ -32,23 +32,18 @@ def _groups():
 
 
 def _uneven():
-    """A cluster of close values with one far outlier: equal-width buckets split it unevenly."""
+    """A cluster of close values with two far outliers."""
     rng = random.Random(11)
     return [("uneven", 1.0 + rng.random() * 1e-6) for _ in range(3000)] + [("uneven", 1e9), ("uneven", -5.0)]
 
 
-@pytest.mark.parametrize("band_rows", [2_000_000, 5])
+@pytest.mark.parametrize("accuracy", [10_000, 500, 20])
 @pytest.mark.parametrize("p", [0.99, 0.5, 0.0, 1.0])
-def test_exact_percentile_matches_numpy(spark, monkeypatch, p, band_rows):
+def test_exact_percentile_matches_numpy(spark, p, accuracy):
     rows = _groups() + _uneven()
-    df = spark.createDataFrame(rows, "g string, v double")
-    passes = []
-    real = quantiles.narrow_bands
-    monkeypatch.setattr(quantiles, "narrow_bands", lambda *a, **k: passes.append(1) or real(*a, **k))
-    res = exact_percentile(df, ["g"], "v", p, accuracy=500, band_rows=band_rows)
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    res = exact_percentile(df, ["g"], "v", p, accuracy)
     got = {r.g: (r.n, r.cap) for r in res.collect()}
-    # Small band bounds force at least one narrowing pass; the default needs none here.
-    assert bool(passes) == (band_rows < 100)
     groups = {}
     for g, v in rows:
         if v is not None:
@@ -60,6 +55,29 @@ def test_exact_percentile_matches_numpy(spark, monkeypatch, p, band_rows):
         assert cap == pytest.approx(float(np.percentile(vals, p * 100)), rel=1e-12)
 
 
+def test_two_repeated_values_are_counted_not_ranked(spark, monkeypatch):
+    # The median lies on the border between two values of 10,000 rows each.
+    stored = {}
+    real = quantiles.materialize
+    monkeypatch.setattr(quantiles, "materialize", lambda df, name: stored.setdefault(name, real(df, name)))
+    df = spark.range(20_000).select(F.lit("g").alias("g"), (F.col("id") % 2).cast("double").alias("v"))
+    assert [tuple(r) for r in exact_percentile(df, ["g"], "v", 0.5).collect()] == [("g", 20_000, 0.5)]
+    assert stored["percentile_counts"].count() == 2
+
+
+def test_trip_scans_are_bounded(spark, monkeypatch):
+    trips = Tables(spark, tables("sf0.001")).trips()
+
+    def scans(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("fhvhv_trips")
+
+    real, stored = quantiles.materialize, []
+    monkeypatch.setattr(quantiles, "materialize", lambda df, name: stored.append(scans(df)) or real(df, name))
+    result = fare_per_mile_capped(trips)
+    assert stored == [1, 1] and scans(result) == 1
+    assert scans(fare_per_mile_cap_approx(trips)) == 1
+
+
 def test_approx_quantile_rank_bound(spark):
     rows = _groups()
     df = spark.createDataFrame(rows, "g string, v double")
@@ -114,11 +132,10 @@ def test_wait_quantiles_rank_bound(spark):
     ),
     p=st.sampled_from([0.0, 0.25, 0.5, 0.9, 0.99, 1.0]),
 )
-def test_narrowed_percentile_matches_numpy(spark, values, p):
-    # Random groups heavy in ties; a band bound of 3 values forces narrowing passes on most of them.
+def test_percentile_of_tied_values_matches_numpy(spark, values, p):
     rows = [("a" if i % 3 else "b", v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.cap for r in exact_percentile(df, ["g"], "v", p, accuracy=200, band_rows=3).collect()}
+    got = {r.g: r.cap for r in exact_percentile(df, ["g"], "v", p, accuracy=200).collect()}
     for g in {g for g, _ in rows}:
         vals = [v for k, v in rows if k == g]
         assert got[g] == pytest.approx(float(np.percentile(vals, p * 100)), rel=1e-9, abs=1e-9)
