@@ -198,9 +198,16 @@ def zone_weekly_share(trips: DataFrame, focus: str = C.FOCUS, rival: str = C.RIV
 
 
 def zone_change(trips: DataFrame, period: DataFrame) -> DataFrame:
-    """Trips per pickup zone and provider in the current and previous window."""
+    """Trips per pickup zone and provider in the current and previous window.
+
+    The one-row period is read first: as plain dates, its bounds let the trip
+    scan skip everything outside the two windows.
+    """
     tag = F.col("period_tag")
-    z = tag_periods(_zone_trips(trips), period)
+    bounds = period.select("prv_start", F.date_add("cur_end", 1).alias("after")).first()
+    start, after = (F.lit(d).cast("date").cast(trips.schema["request_datetime"].dataType) for d in (bounds or (None, None)))
+    recent = trips.filter((F.col("request_datetime") >= start) & (F.col("request_datetime") < after))
+    z = tag_periods(_zone_trips(recent), period)
     g = z.groupBy("PULocationID", "provider").agg(
         F.count_if(tag == "cur").alias("cur"),
         F.count_if(tag == "prv").alias("prev"),

@@ -55,6 +55,16 @@ def test_congestion_share_reads_four_columns(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_zone_change_scans_only_its_two_windows(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)  # the default cuts the list of filters
+    try:
+        plan = _plan(reports.zone_change(spark, tables("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = re.search(r"PushedFilters: \[IsNotNull\(request_datetime\).*", plan).group()
+    assert "GreaterThanOrEqual(request_datetime,20" in pushed and "LessThan(request_datetime,20" in pushed
+
+
 def test_reports_run_over_the_stored_cube(spark):
     df = reports.kpi_change(spark, tables("sf0.001"))
     plan = _plan(df)
