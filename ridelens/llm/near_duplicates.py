@@ -9,10 +9,10 @@
    not the text. Two texts agree in a coordinate with a probability equal to
    their (weighted) similarity.
 3. Documents that agree in a whole band of coordinates share a bucket. Within a
-   bucket, all members are compared with one pivot on their exact shingles,
-   never with each other. Members that aren't similar to the pivot are compared
-   with the next pivot, until none is left. A link between such a member and one
-   that the pivot took is found in another bucket of the two, or through others.
+   bucket, all members are compared with a pivot on their exact shingles, never
+   with each other. Members that aren't similar to it are compared with two
+   further pivots, then four, until none is left. A link between such a member and
+   one that a pivot took is found in another bucket of the two, or through others.
 4. Linked documents form classes, named by their smallest id.
 
 Words are compared in lower case without surrounding punctuation. A text of
@@ -151,24 +151,32 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b) pairs of similar documents that share a bucket; ``members`` has (key, id).
 
-    Each round compares a bucket's members with its pivot, and goes on with those
-    that aren't similar to it. The pairs are stored first, so that Spark knows
-    how few they are and reads only their shingles.
+    Each round compares a bucket's members with its pivots, and goes on with those
+    that aren't similar to any. The pivots double from round to round, so a bucket
+    of many unlike texts takes few rounds. The pairs are stored first, so that
+    Spark knows how few they are and reads only their shingles.
     """
-    links = None
+    links, count = None, 1
     while True:
-        pivots = members.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1").select("key", "pivot")
-        members = materialize(members.join(pivots, "key").where("id <> pivot"), "bucket-members")
-        if members.isEmpty():
-            return links if links is not None else members.select(F.col("id").alias("a"), F.col("id").alias("b"))
-        pairs = materialize(members.select("pivot", "id").distinct(), "pairs")
-        others = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("others")).join(pairs.select("pivot").distinct(), "pivot", "left_semi")
-        both = sets.join(pairs, "id").join(others, "pivot")
+        # The smallest id of each share of a bucket: a minimum, taken before shuffling.
+        share = F.pmod(F.xxhash64("id", F.lit(count)), F.lit(count))
+        pivots = members.groupBy("key", share.alias("share")).agg(F.min("id").alias("pivot")).select("key", "pivot")
+        compared = members.join(pivots, "key").where("id <> pivot")
+        compared = compared.select("key", "id", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        compared = materialize(compared, "bucket-members")
+        if compared.isEmpty():
+            return links if links is not None else compared.select("a", "b")
+        pairs = materialize(compared.select("a", "b").distinct(), "pairs")
+        firsts = sets.select(F.col("id").alias("a"), F.col("shingles").alias("others")).join(pairs.select("a").distinct(), "a", "left_semi")
+        both = sets.withColumnRenamed("id", "b").join(pairs, "b").join(firsts, "a")
         shared = F.size(F.array_intersect("shingles", "others"))
         similar = shared >= SIMILARITY * (F.size("shingles") + F.size("others") - shared)
-        new = materialize(both.where(similar).select("pivot", "id"), "similar-pairs")
-        links = new.toDF("a", "b") if links is None else links.union(new)
-        members = members.join(new, ["pivot", "id"], "left_anti").select("key", "id")
+        new = materialize(both.where(similar).select("a", "b"), "similar-pairs")
+        links = new if links is None else links.union(new)
+        matched = compared.join(new.withColumn("similar", F.lit(1)), ["a", "b"], "left")
+        unlike = matched.groupBy("key", "id").agg(F.count("similar").alias("similar")).where("similar = 0").select("key", "id")
+        members = materialize(unlike.join(pivots.withColumnRenamed("pivot", "id"), ["key", "id"], "left_anti"), "unlike-members")
+        count *= 2
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
