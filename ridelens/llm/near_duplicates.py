@@ -10,9 +10,10 @@
    their (weighted) similarity.
 3. Documents that agree in a whole band of coordinates share a bucket. Within a
    bucket, all members are compared with a pivot on their exact shingles, never
-   with each other. Members that aren't similar to it are compared with two
-   further pivots, then four, until none is left. A link between such a member and
-   one that a pivot took is found in another bucket of the two, or through others.
+   with each other. Members that aren't similar to it are compared with four
+   further pivots, then sixteen, until none is left. A link between such a member and
+   one that a pivot took is found in another bucket of the two, or through others;
+   a few links of texts just at the border of 0.8 are found in neither way.
 4. Linked documents form classes, named by their smallest id.
 
 Words are compared in lower case without surrounding punctuation. A text of
@@ -152,13 +153,14 @@ def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b) pairs of similar documents that share a bucket; ``members`` has (key, id).
 
     Each round compares a bucket's members with its pivots, and goes on with those
-    that aren't similar to any. The pivots double from round to round, so a bucket
-    of many unlike texts takes few rounds. The pairs are stored first, so that
+    that aren't similar to any. Each round takes four times as many pivots, so a
+    bucket of many unlike texts takes few rounds. The pairs are stored first, so that
     Spark knows how few they are and reads only their shingles.
     """
     links, count = None, 1
     while True:
-        # The smallest id of each share of a bucket: a minimum, taken before shuffling.
+        # The smallest id of each share of a bucket: a minimum, taken before shuffling. The oldest text
+        # of a group is mostly the one that the others were made from, so it finds more links than a random one.
         share = F.pmod(F.xxhash64("id", F.lit(count)), F.lit(count))
         pivots = members.groupBy("key", share.alias("share")).agg(F.min("id").alias("pivot")).select("key", "pivot")
         compared = members.join(pivots, "key").where("id <> pivot")
@@ -176,7 +178,7 @@ def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         matched = compared.join(new.withColumn("similar", F.lit(1)), ["a", "b"], "left")
         unlike = matched.groupBy("key", "id").agg(F.count("similar").alias("similar")).where("similar = 0").select("key", "id")
         members = materialize(unlike.join(pivots.withColumnRenamed("pivot", "id"), ["key", "id"], "left_anti"), "unlike-members")
-        count *= 2
+        count *= 4
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
