@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridelens import constants as C
 from ridelens.functions.columns import month_start, ratio, week_start
 from ridelens.operators.operations import hour_grid, with_averages
-from ridelens.operators.period import tag_periods
+from ridelens.operators.period import in_window, period_row, tag_periods
 from ridelens.operators.cube import name_zones
 from ridelens.operators.prepare import decode_providers
 
@@ -298,3 +298,46 @@ def congestion_trip_share(trips: DataFrame) -> DataFrame:
         F.count_if(F.col("congestion_surcharge") > 0).alias("congestion_trips"),
     )
     return g.withColumn("congestion_pct", ratio("congestion_trips", "trips", 100.0))
+
+
+def selection_report(cube: DataFrame, period: DataFrame, boroughs: Sequence[str] = C.BOROUGHS, focus: str = C.FOCUS, rival: str = C.RIVAL) -> DataFrame:
+    """Headline figures of every non-empty choice of ``boroughs``: both windows' rides and averages, and the focus share.
+
+    The cube is summed per borough once; choices only add those few rows up.
+    """
+    row = period_row(period)
+    tag = F.when(in_window("request_date", row, "cur"), "cur").when(in_window("request_date", row, "prv"), "prv")
+    measures = ("trip_count", "base_fare_sum", "wait_time_sum", "trip_miles_sum")
+    tagged = cube.select("Borough", "provider", *measures, tag.alias("tag"))
+    sums = tagged.groupBy("Borough", "provider", "tag").agg(*[F.sum(m).alias(m) for m in measures])
+
+    chosen = [F.when(F.col("id").bitwiseAND(F.lit(1 << i)) != 0, b) for i, b in enumerate(boroughs)]
+    choices = cube.sparkSession.range(1, 1 << len(boroughs)).select(
+        F.concat_ws(", ", *chosen).alias("boroughs"), F.explode(F.array_compact(F.array(*chosen))).alias("Borough")
+    )
+
+    def total(who: str, measure: str = "trip_count", which: str | None = None) -> Column:
+        inside = (F.col("provider") == who) & (F.col("tag") == which if which else F.lit(True))
+        return F.coalesce(F.sum(F.when(inside, F.col(measure))), F.lit(0))
+
+    windows = {"": "cur", "prev_": "prv"}
+    aggs = [total(focus, m, w).alias(f"{w}_{m}") for w in windows.values() for m in measures]
+    aggs += [total(rival, which=w).alias(f"{w}_rival") for w in windows.values()]
+    t = choices.join(sums, "Borough", "left").groupBy("boroughs").agg(*aggs, total(focus).alias("focus"), total(rival).alias("rival"))
+
+    def average(which: str, measure: str, scale: float = 1.0) -> Column:
+        return F.coalesce(ratio(f"{which}_{measure}", f"{which}_trip_count", scale), F.lit(0.0))
+
+    def share(which: str) -> Column:
+        return F.coalesce(ratio(f"{which}_trip_count", F.col(f"{which}_trip_count") + F.col(f"{which}_rival"), 100.0), F.lit(0.0))
+
+    figures = [
+        ("rides", lambda w: F.col(f"{w}_trip_count").cast("bigint")),
+        ("avg_fare", lambda w: average(w, "base_fare_sum")),
+        ("avg_wait_min", lambda w: average(w, "wait_time_sum", 1 / 60.0)),
+        ("avg_miles", lambda w: average(w, "trip_miles_sum")),
+    ]
+    return t.select(
+        "boroughs", *[of(w).alias(prefix + name) for name, of in figures for prefix, w in windows.items()],
+        ratio("focus", F.col("focus") + F.col("rival"), 100.0).alias("focus_share"), (share("cur") - share("prv")).alias("focus_delta_pp"),
+    )

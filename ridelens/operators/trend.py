@@ -65,3 +65,30 @@ def weekly_forecast(
         (yhat - F.col("band")).alias("lower"),
         (yhat + F.col("band")).alias("upper"),
     )
+
+
+def forecast_backtest(weekly: DataFrame, history: int = 12, ahead: int = 4, by: Sequence[str] = (), value: str = "trips") -> DataFrame:
+    """How far ``weekly_forecast`` was off, per series and step, had it been made in each past week.
+
+    A forecast is made in every week with ``history - 1`` earlier ones and uses
+    nothing later. The naive forecast repeats that week's value.
+    """
+    order = Window.partitionBy(*by).orderBy("week")
+    seen = order.rowsBetween(-(history - 1), 0)
+    numbered = weekly.select(*by, "week", F.col(value).cast("double").alias("_y"), F.row_number().over(order).cast("double").alias("_x"))
+    slope, intercept = F.regr_slope("_y", "_x").over(seen), F.regr_intercept("_y", "_x").over(seen)
+    sse = F.regr_syy("_y", "_x").over(seen) - slope * F.regr_sxy("_y", "_x").over(seen)
+    fits = numbered.withColumns({"_slope": slope, "_end": intercept + slope * F.col("_x"), "_band": F.sqrt(F.greatest(sse, F.lit(0.0)) / history)})
+    steps = fits.filter(F.col("_x") >= history).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(ahead))))
+    made = steps.select(
+        *by, "step", F.date_add("week", F.col("step") * 7).alias("week"), F.col("_y").alias("_naive"), "_band",
+        (F.col("_end") + F.col("_slope") * F.col("step")).alias("_yhat"),
+    )
+    miss = F.col("_yhat") - F.col("_y")
+    return made.join(numbered.select(*by, "week", "_y"), [*by, "week"]).groupBy(*by, "step").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(miss)).alias("mae"),
+        F.avg(miss).alias("bias"),
+        F.avg(F.abs(F.col("_naive") - F.col("_y"))).alias("naive_mae"),
+        (F.avg((F.abs(miss) <= F.col("_band") + 1e-6).cast("double")) * 100.0).alias("in_band_pct"),
+    )

@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import cube as cube_ops
-from ridelens.operators import quality
+from ridelens.operators import quality, rides
 from ridelens.sources.stored import store_cube, store_zone_summary
 from ridelens.sources.tables import Tables
 from ridelens.storage import store_table, table_location
@@ -153,3 +153,22 @@ def driver_arrival_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wait split into dispatch and boarding minutes per borough label, provider and request hour."""
     t = Tables(spark, tables_dir)
     return quality.driver_arrival_wait(t.trip_arrivals(), t.zones())
+
+
+def peak_rides_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's peak of simultaneous rides per pickup borough and provider, for sizing the fleet."""
+    t = Tables(spark, tables_dir)
+    return rides.peak_rides(t.rides(), t.zones())
+
+
+def pooling_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rides could have been paired with another on the same route at the same time."""
+    t = Tables(spark, tables_dir)
+    # Repeated rows are told by every stored column, not only the declared ones.
+    return rides.pooling_potential(spark.read.parquet(t.path("fhvhv_trips")), t.zones())
+
+
+def fare_surge_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far fares rise above the usual fare of their route, per borough, provider, weekday and hour."""
+    t = Tables(spark, tables_dir)
+    return rides.fare_surge(t.route_fares(), t.zones())

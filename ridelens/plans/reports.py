@@ -93,12 +93,12 @@ def borough_change(spark: SparkSession, tables_dir: str, ws: Workspace | None =
 
 def airport_rate_by_borough(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Focus airport trips as a percent of rides per borough, ascending."""
-    return operations.airport_rate_by_borough(_ws(spark, tables_dir, ws).scope())
+    return operations.airport_rate_by_borough(_ws(spark, tables_dir, ws).scope(C.BOROUGHS))
 
 
 def shared_rate_by_borough(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Focus shared trips as a percent of rides per borough, ascending."""
-    return operations.shared_rate_by_borough(_ws(spark, tables_dir, ws).scope())
+    return operations.shared_rate_by_borough(_ws(spark, tables_dir, ws).scope(C.BOROUGHS))
 
 
 def weekly_volume_trend(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
@@ -365,3 +365,25 @@ def search_effect(spark: SparkSession, tables_dir: str, ws: Workspace | None = N
     """Weekly focus rides against the search index when enough weeks match."""
     ws = _ws(spark, tables_dir, ws)
     return demand.search_effect(demand.weekly_search_rides(demand.weekly_rides(ws.scope(boroughs=ALL)), ws.tables.search()))
+
+
+def demand_driver_model(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """What drives daily focus rides: weather, holidays and weekday, each with the others held equal."""
+    ws = _ws(spark, tables_dir, ws)
+    return demand.driver_model(_rides_weather(ws), ws.tables.holidays())
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """How far the four-week forecasts were off in past weeks, per borough, provider and step."""
+    ws = _ws(spark, tables_dir, ws)
+    by = ("Borough", "provider")
+    return trend.forecast_backtest(_volume_trend(ws.scope(C.BOROUGHS, None), ws.period(), by), by=by)
+
+
+def borough_selection_report(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Headline figures for every choice of boroughs, or for the one that the workspace is set to."""
+    ws = _ws(spark, tables_dir, ws)
+    report = market.selection_report(ws.cube(), ws.period())
+    if ws.boroughs is None:
+        return report
+    return report.filter(F.col("boroughs") == ", ".join(b for b in C.BOROUGHS if b in ws.boroughs))

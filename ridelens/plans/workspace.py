@@ -18,12 +18,16 @@ from ridelens.operators.period import filter_scope, reporting_period
 from ridelens.sources.tables import Tables
 from ridelens.storage import materialize
 
+# Stands for the boroughs that a workspace is set to.
+CHOSEN = ()
+
 
 class Workspace:
     """Lazy, memoised inputs for the reports over one tables folder.
 
     A stored cube or zone summary can be handed in, so that a refresh run
-    builds each aggregate once and every report reads the stored copy.
+    builds each aggregate once and every report reads the stored copy. ``boroughs``
+    limits the operations and market reports to some of the five boroughs.
     """
 
     def __init__(
@@ -32,12 +36,14 @@ class Workspace:
         tables_dir: str,
         cube: DataFrame | None = None,
         zone_summary: DataFrame | None = None,
+        boroughs: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
         self._cube = cube
         self._zone_summary = zone_summary
+        self.boroughs = boroughs
 
     def cube(self) -> DataFrame:
         """The hourly cube over all trip rows, materialised once."""
@@ -45,8 +51,10 @@ class Workspace:
             self._cube = materialize(cube_ops.trip_cube(self.tables.trips(), self.tables.zones()), "trip_cube")
         return self._cube
 
-    def scope(self, boroughs: Sequence[str] | None = C.BOROUGHS, provider: str | None = C.FOCUS) -> DataFrame:
-        """Cube rows of the selected boroughs and provider (None keeps all)."""
+    def scope(self, boroughs: Sequence[str] | None = CHOSEN, provider: str | None = C.FOCUS) -> DataFrame:
+        """Cube rows of the selected boroughs and provider (None keeps all); by default those the workspace is set to."""
+        if boroughs is CHOSEN:
+            boroughs = C.BOROUGHS if self.boroughs is None else self.boroughs
         return filter_scope(self.cube(), boroughs, provider)
 
     def period(self) -> DataFrame:

@@ -97,6 +97,14 @@ class Tables:
         """Licence, pickup zone and request, arrival and pickup times of every trip row."""
         return trips.scan_trip_arrivals(self.spark, self.path(TRIPS))
 
+    def rides(self) -> DataFrame:
+        """Licence, pickup zone and pickup and drop-off times of every trip row."""
+        return trips.scan_rides(self.spark, self.path(TRIPS))
+
+    def route_fares(self) -> DataFrame:
+        """Licence, request time, both zones and base fare of every trip row."""
+        return trips.scan_route_fares(self.spark, self.path(TRIPS))
+
     def zones(self) -> DataFrame:
         return dimensions.read_zone_lookup(self.spark, self.path(ZONES))
 

@@ -118,3 +118,30 @@ def scan_trip_arrivals(spark: SparkSession, path: str | Sequence[str]) -> DataFr
         ]
     )
     return spark.read.schema(schema).parquet(*_paths(path))
+
+
+def scan_rides(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Licence, pickup zone and pickup and drop-off times of every trip row."""
+    schema = T.StructType(
+        [
+            TRIP_SCHEMA["hvfhs_license_num"],
+            TRIP_SCHEMA["PULocationID"],
+            TRIP_SCHEMA["pickup_datetime"],
+            T.StructField("dropoff_datetime", T.TimestampNTZType(), True),
+        ]
+    )
+    return spark.read.schema(schema).parquet(*_paths(path))
+
+
+def scan_route_fares(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Licence, request time, pickup and drop-off zones and base fare of every trip row."""
+    schema = T.StructType(
+        [
+            TRIP_SCHEMA["hvfhs_license_num"],
+            TRIP_SCHEMA["request_datetime"],
+            TRIP_SCHEMA["PULocationID"],
+            T.StructField("DOLocationID", T.LongType(), True),
+            TRIP_SCHEMA["base_passenger_fare"],
+        ]
+    )
+    return spark.read.schema(schema).parquet(*_paths(path))
