@@ -11,10 +11,11 @@
 3. Documents that agree in a whole band of coordinates share a bucket. Within a
    bucket, all members are compared with a pivot on their exact shingles, never
    with each other. Members that aren't similar to it are compared with four
-   further pivots, then sixteen, until none is left. A link between such a member and
-   one that a pivot took is found in another bucket of the two, or through others;
-   a few links of texts just at the border of 0.8 are found in neither way.
-4. Linked documents form classes, named by their smallest id.
+   further pivots, then sixteen, until none is left.
+4. Linked documents form classes, named by their smallest id. A text that a pivot
+   took can also be similar to one that the pivot didn't take. By the triangle
+   inequality, such a text is at most 0.2 further from the pivot than the first,
+   so these pairs are few. Those of different classes are compared as well.
 
 Words are compared in lower case without surrounding punctuation. A text of
 fewer than five words is one shingle. Texts without words, nulls included, are
@@ -38,6 +39,7 @@ from ridelens.storage import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+REACH = 1 - SIMILARITY + 1e-9  # how much the similarities of two similar texts to a third can differ
 BANDS, BAND_ROWS = 21, 6
 COORDINATES = BANDS * BAND_ROWS
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’…–—¿¡"
@@ -149,15 +151,24 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, shingles array<long>")
 
 
-def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b) pairs of similar documents that share a bucket; ``members`` has (key, id).
+def near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, similarity) of the ``pairs`` (a, b) that are similar or might have a similar neighbour in common."""
+    firsts = sets.select(F.col("id").alias("a"), F.col("shingles").alias("others")).join(pairs.select("a").distinct(), "a", "left_semi")
+    both = sets.withColumnRenamed("id", "b").join(pairs, "b").join(firsts, "a")
+    both = both.select("a", "b", F.size("shingles").alias("m"), F.size("others").alias("n"), F.size(F.array_intersect("shingles", "others")).alias("shared"))
+    similarity = F.col("shared") / F.greatest(F.col("m") + F.col("n") - F.col("shared"), F.lit(1))
+    return both.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= SIMILARITY - REACH)
+
+
+def compared_with_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, similarity) of near pairs of a pivot and a member of its bucket; ``members`` has (key, id).
 
     Each round compares a bucket's members with its pivots, and goes on with those
     that aren't similar to any. Each round takes four times as many pivots, so a
     bucket of many unlike texts takes few rounds. The pairs are stored first, so that
     Spark knows how few they are and reads only their shingles.
     """
-    links, count = None, 1
+    near, count = None, 1
     while True:
         # The smallest id of each share of a bucket: a minimum, taken before shuffling. The oldest text
         # of a group is mostly the one that the others were made from, so it finds more links than a random one.
@@ -167,20 +178,29 @@ def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         compared = compared.select("key", "id", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
         compared = materialize(compared, "bucket-members")
         if compared.isEmpty():
-            return links if links is not None else compared.select("a", "b")
+            return near if near is not None else compared.select("a", "b", F.lit(0.0).alias("similarity"))
         pairs = materialize(compared.select("a", "b").distinct(), "pairs")
-        firsts = sets.select(F.col("id").alias("a"), F.col("shingles").alias("others")).join(pairs.select("a").distinct(), "a", "left_semi")
-        both = sets.withColumnRenamed("id", "b").join(pairs, "b").join(firsts, "a")
-        shared = F.size(F.array_intersect("shingles", "others"))
-        similar = shared >= SIMILARITY * (F.size("shingles") + F.size("others") - shared)
-        new = materialize(both.where(similar).select("a", "b"), "similar-pairs")
-        links = new if links is None else links.union(new)
-        matched = compared.join(new.withColumn("similar", F.lit(1)), ["a", "b"], "left")
+        new = materialize(near_pairs(pairs, sets), "near-pairs")
+        near = new if near is None else near.union(new)
+        similar = new.where(F.col("similarity") >= SIMILARITY).select("a", "b", F.lit(1).alias("similar"))
+        matched = compared.join(similar, ["a", "b"], "left")
         unlike = matched.groupBy("key", "id").agg(F.count("similar").alias("similar")).where("similar = 0").select("key", "id")
         members = materialize(unlike.join(pivots.withColumnRenamed("pivot", "id"), ["key", "id"], "left_anti"), "unlike-members")
         count *= 4
 
 
+def links_past_pivots(near: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b) pairs of similar documents of different ``classes``, of which a pivot took one and not the other."""
+    around = near.union(near.select("b", "a", "similarity")).toDF("pivot", "id", "similarity").distinct()
+    taken = around.where(F.col("similarity") >= SIMILARITY).select("pivot", F.col("id").alias("taken"), F.col("similarity").alias("closer"))
+    left = around.where(F.col("similarity") < SIMILARITY).join(classes, "id", "left")
+    left = left.join(classes.toDF("pivot", "pivot_class"), "pivot").where(F.coalesce("class_id", "id") != F.col("pivot_class"))
+    left = materialize(left.select("pivot", "id", "similarity"), "left-members")
+    pairs = left.join(taken, "pivot").where(F.col("closer") - F.col("similarity") <= REACH)
+    pairs = materialize(pairs.select(F.least("id", "taken").alias("a"), F.greatest("id", "taken").alias("b")).distinct(), "pairs-past-pivots")
+    return materialize(near_pairs(pairs, sets).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "links-past-pivots")
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, class_id) of every document; a document without near copies is a class of its own."""
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
@@ -191,7 +211,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     shared = entries.groupBy("key").count().where("count > 1").select("key")
     members = materialize(entries.join(shared, "key").select("key", "id"), "buckets")
     sets = materialize(shingle_sets(docs.join(members.select("id").distinct(), "id", "left_semi")).dropDuplicates(["id"]), "shingles")
-    classes = connected(similar_links(members, sets))
+    near = compared_with_pivots(members, sets)
+    classes = materialize(connected(near.where(F.col("similarity") >= SIMILARITY).select("a", "b")), "pivot-classes")
+    more = links_past_pivots(near, classes, sets)
+    if not more.isEmpty():
+        classes = connected(classes.union(more))
     owner = copies.join(classes.withColumnRenamed("id", "first"), "first", "left")
     owner = owner.select("words_a", "words_b", F.coalesce("class_id", "first").alias("class_id"))
     return signed.join(owner, ["words_a", "words_b"]).select(F.col("id").alias(doc_id), "class_id")

@@ -75,6 +75,19 @@ def test_near_copies_share_a_class(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_revisions_of_revisions_share_a_class(spark):
+    """The last revision is similar to the one before, but not to the first text."""
+    rows = []
+    for i in range(40):
+        text, new = words(100 + i, 504), words(200 + i, 12)
+        for version, changed in enumerate((0, 2, 12)):
+            for j in range(changed):
+                text[20 + 40 * j] = new[j]
+            rows.append((3 * i + version, " ".join(text), None))
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 3 for i, _, _ in rows}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     elements = np.arange(1, 4001, dtype=np.uint64)
     weights = np.concatenate([np.full(4000, 1.5), np.full(4000, 2.25)])
