@@ -29,8 +29,8 @@ from ridelens.storage import materialize
 
 #: Labelled documents that the lexicon is learned from, at most, and the most entries it may hold.
 LABELLED, ENTRIES = 20_000, 5_000
-#: An entry occurs in this share of the abusive documents and four times at least, and mostly there.
-LEAST_SHARE, LEAST_PRECISION, STEM_PRECISION = 0.05, 0.9, 0.6
+#: An entry occurs in so many abusive documents at least, and mostly there.
+LEAST_USES, LEAST_PRECISION, STEM_PRECISION = 4, 0.9, 0.6
 #: Letters of a stem, and how many words an abusive stem has at least.
 STEM_LETTERS, STEM_WORDS = (3, 4, 5, 6, 7, 8), 5
 FUZZY_LETTERS = 5  # shorter words must match exactly
@@ -111,7 +111,7 @@ def plain_words(words: pa.StringArray) -> pa.StringArray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many abusive and other documents each word occurs."""
+    """In how many abusive and other documents each word (``letters`` is 0) and each start of words occurs."""
     for part in text_slices(batches):
         offsets, codes, words = word_pool(part.column("text"))
         coded = plain_words(words).dictionary_encode()
@@ -119,9 +119,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not size:
             continue
         pairs = np.unique(np.repeat(np.arange(part.num_rows), np.diff(offsets)) * size + codes)
-        toxic = part.column("toxic").to_numpy(zero_copy_only=False)[pairs // size] == 1
-        counts = [np.bincount((pairs % size)[m], minlength=size) for m in (toxic, ~toxic)]
-        yield pa.RecordBatch.from_arrays([coded.dictionary, *map(pa.array, counts)], names=["word", "toxic", "other"])
+        text, word = pairs // size, pairs % size
+        abusive = part.column("toxic").to_numpy(zero_copy_only=False) == 1
+        lengths = pc.utf8_length(coded.dictionary).to_numpy(zero_copy_only=False)
+        for n in (0, *STEM_LETTERS):
+            starts = pc.utf8_slice_codeunits(coded.dictionary, 0, n or None).dictionary_encode()
+            size, longer = len(starts.dictionary), (lengths[word] > n) | (n == 0)
+            pairs = np.unique(text[longer] * size + starts.indices.to_numpy(zero_copy_only=False)[word[longer]])
+            toxic = abusive[pairs // size]
+            counts = [np.bincount((pairs % size)[m], minlength=size) for m in (toxic, ~toxic)]
+            letters = pa.array(np.full(size, n, np.int32))
+            yield pa.RecordBatch.from_arrays([starts.dictionary, letters, *map(pa.array, counts)], names=["word", "letters", "toxic", "other"])
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> LexiconAutomaton:
@@ -130,19 +138,29 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> LexiconAutomaton:
     texts = docs.join(F.broadcast(chosen), "id").select("text", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["text"])
     texts = materialize(texts, "labelled-texts")
     other_words = F.sum(F.when(F.col("toxic") == 1, 0).otherwise(F.size(F.split("text", r"\s+"))))
-    abusive, size = texts.agg(F.count_if(F.col("toxic") == 1), other_words).first()
-    least, size = max(4.0, LEAST_SHARE * abusive), max(size or 0, 1)
-    counts = texts.mapInArrow(_count_words, "word string, toxic long, other long")
-    counts = materialize(counts.where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "word-counts")
+    abusive, size, documents = texts.agg(F.count_if(F.col("toxic") == 1), other_words, F.count("*")).first()
+    size, usual = max(size or 0, 1), (abusive + 0.5) / (documents + 1)
+    every = texts.mapInArrow(_count_words, "word string, letters int, toxic long, other long").where("word <> '' AND toxic + other > 0")
+    every = materialize(every.groupBy("word", "letters").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "word-counts")
+    counts = every.where("letters = 0").drop("letters")
 
     def entries(table: DataFrame, precision: float) -> dict[str, float]:
         """The telling words or stems with their share among harmless words.
 
-        An entry belongs to one language, whose part of the texts shows in how
-        many of the abusive documents use the entry. A stem gives way to a
-        longer one that has most of its abusive uses.
+        ``toxic`` and ``other`` count uses, ``abusive`` and ``texts`` documents.
+
+        An entry's uses are so clearly abusive that chance would lead to less than
+        one such entry in the whole table (by Chernoff's bound), so rare entries
+        are found as well, and more of them with more labels. An entry belongs to
+        one language, whose part of the texts shows in how many of the abusive
+        documents use the entry. A stem gives way to a longer one that has most of
+        its abusive uses.
         """
-        telling = table.where((F.col("toxic") >= least) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("other"))))
+        table = table.where(F.col("texts") >= LEAST_USES)
+        share = F.col("abusive") / F.col("texts")
+        surprise = share * F.ln(share / usual) + F.when(share < 1, (1 - share) * F.ln((1 - share) / (1 - usual))).otherwise(0.0)
+        clear = (share > usual) & (F.col("texts") * surprise >= np.log(max(table.count(), 1)).item())
+        telling = table.where((F.col("abusive") >= LEAST_USES) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("other"))) & clear)
         found = {r[0]: r[1:] for r in telling.orderBy(F.desc("toxic"), "word").limit(ENTRIES).select("word", "toxic", "other").collect()}
         longer = {w[:n] for w, (toxic, _) in found.items() for n in STEM_LETTERS if n < len(w) and w[:n] in found and toxic >= 0.8 * found[w[:n]][0]}
         return {w: (other + 0.5) / size / min(1.0, toxic / abusive / MATCHES) for w, (toxic, other) in found.items() if w not in longer}
@@ -152,8 +170,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> LexiconAutomaton:
     stems = stems.where("word IS NOT NULL").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.count_if(F.col("toxic") > F.col("other")).alias("words")
     )
-    stems = entries(stems.where(F.col("words") >= STEM_WORDS), STEM_PRECISION)
-    words = entries(counts, LEAST_PRECISION)
+    texts_with = every.where("letters > 0").select("word", F.col("toxic").alias("abusive"), (F.col("toxic") + F.col("other")).alias("texts"))
+    stems = entries(stems.where(F.col("words") >= STEM_WORDS).join(texts_with, "word"), STEM_PRECISION)
+    words = entries(counts.withColumns({"abusive": F.col("toxic"), "texts": F.col("toxic") + F.col("other")}), LEAST_PRECISION)
     words = {w: p for w, p in words.items() if not any(w[:n] in stems for n in STEM_LETTERS if n < len(w))}
     bare = LexiconAutomaton(words, stems, set(), 0.5 / size)
 

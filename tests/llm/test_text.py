@@ -127,6 +127,16 @@ def test_misspelled_and_quoted_abuse(spark):
     assert scores[0] > 0.9 > 0.3 > scores[1] and scores[2] == scores[3] == toxicity.BASE_SCORE
 
 
+def test_rare_abuse_is_learned_and_one_odd_text_is_not(spark):
+    """More labels must not push out a clear word that few abusive texts use."""
+    rows = [(i, f"blorp {i}text again" + " zwick" * (i < 16), 1) for i in range(400)]
+    rows += [(i, f"plain {i}text again", 0) for i in range(400, 800)]
+    rows.append((800, " ".join(f"gronk{c}" for c in "abcdefghijklmnop"), 1))
+    table = spark.createDataFrame(rows, "id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(table.select("id", "text"), table.select("id", "toxic"))
+    assert set(lexicon.words) == {"blorp", "zwick"} and not lexicon.stems
+
+
 def test_languages_of_held_out_and_switched_texts(spark):
     first, second = ["le chat", "une maison", "les enfants", "bonne nuit"], ["the cat", "a house", "these children", "good night"]
     rng = random.Random(4)
