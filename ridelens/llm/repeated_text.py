@@ -12,6 +12,7 @@ Null and empty texts have no sentences and stay as they are.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,8 @@ from ridelens.storage import materialize
 
 LEAST_WORDS = 25
 LINE = "\x01"  # stands for a line break among the words
-SENTENCE_END = r"[.!?\x{2026}\x{3002}]['\")\]\x{201d}\x{bb}]*$"
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’…–—¿¡。"
+SENTENCE_END = rf"[.!?\x{{2026}}\x{{3002}}][{re.escape(MARKS)}]*$"  # whatever marks follow, as hashes leave them out too
 
 
 def sentences(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -106,6 +106,12 @@ def test_repeated_passage_is_cut_from_later_documents(spark):
     assert kept[3] == "The end." and kept[4] is None and len(kept) == 4
 
 
+def test_marks_after_a_sentence_do_not_hide_a_repeat(spark):
+    parts = [" ".join(words(300 + i, 10)) for i in range(4)]
+    docs = spark.createDataFrame([(1, ". ".join(parts) + ".", "x"), (2, ".*** ".join(parts) + ".%%%", "x")], DOCS)
+    assert [(r.doc_id, r.text) for r in repeated_text.shortened_documents(docs).collect()] == [(2, "")]
+
+
 def test_personal_data_spans_equal_plain_patterns(spark):
     text = "é a@b.c_d@e.f 1.2.3.4.5.6.7.8 256.1.1.1 +1 (555) 123-4567 or 4111 1111 1111 1111 or 41111111111111112 " + "9" * 3000 + "@x"
     rows = personal_data.personal_spans(spark.createDataFrame([(1, text, ""), (2, None, "")], DOCS))
