@@ -165,6 +165,9 @@ def boost(bits: np.ndarray, positive: np.ndarray, counts: np.ndarray) -> PhoneMo
 def with_cases(docs: DataFrame, text: str) -> DataFrame:
     """Add ``_cases``: for every local phone number and other number (feature bits, label, start, stop).
 
+    Other numbers are looked for in what the phone numbers leave of the text, so
+    that no part of a phone number is a negative case. Their places are those there.
+
     The label is 1 for a phone number in the international form, 0 for another
     number, null for a phone number without a country code, and -1 for a plain
     number that looks like one.
@@ -179,8 +182,10 @@ def with_cases(docs: DataFrame, text: str) -> DataFrame:
             ),
         )
 
+    rest = F.regexp_replace(F.regexp_replace(F.col(text), PATTERNS["phone"], "  "), LOCAL_PHONE, "  ")
+    docs = with_matches(docs.withColumn("_rest", rest), "_rest", {"other": PATTERNS["card"]})
     local = case("local", lambda m: F.when(m.startswith("+"), passes("phone", m)))
-    return docs.withColumn("_cases", F.concat(local, case("card", lambda m: F.when(m.rlike(r"^[0-9]{3}[ -][0-9]{3}[ -][0-9]{4}$"), -1).otherwise(0))))
+    return docs.withColumn("_cases", F.concat(local, case("other", lambda m: F.when(m.rlike(r"^[0-9]{3}[ -][0-9]{3}[ -][0-9]{4}$"), -1).otherwise(0))))
 
 
 def learn_phone_model(cases: DataFrame) -> PhoneModel:
@@ -225,7 +230,7 @@ def span_text(spans: Column) -> Column:
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every piece of personal data in ``text`` replaced by its kind in brackets."""
     columns = docs.columns
-    cases = with_cases(with_matches(docs.select(F.coalesce(F.col(text), F.lit("")).alias("_text")), "_text", {"card": PATTERNS["card"], "local": LOCAL_PHONE}), "_text")
+    cases = with_cases(with_matches(docs.select(F.coalesce(F.col(text), F.lit("")).alias("_text")), "_text", {"local": LOCAL_PHONE}), "_text")
     model = learn_phone_model(materialize(cases.select("_cases").where(F.size("_cases") > 0), "phone-cases"))
 
     def replaced(name: str, accept: Callable[[Column, Column], Column]) -> Column:

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridelens.llm import byte_pairs, language_id, near_duplicates, packing, personal_data, repeated_text, toxicity
@@ -124,6 +125,15 @@ def test_personal_data_spans_equal_plain_patterns(spark):
     assert [s.split(":")[0] for s in got[1].split(",")] == ["email", "email", "ip", "ip", "phone", "card"]
 
 
+def test_local_phone_numbers_are_learned_from_international_ones(spark):
+    """The numbers are made up for the test."""
+    texts = ["Call 555 123 4567 now", *["Call +44 555 123 4567 now"] * 40, *["order 123456 shipped"] * 20]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    spans = personal_data.personal_spans(docs).where("doc_id = 0").select(personal_data.span_text(F.col("added"))).first()
+    assert spans[0] == "phone:5:17"
+    assert personal_data.redact(docs).where("doc_id = 0").first().text == "Call [PHONE] now"
+
+
 def test_misspelled_and_quoted_abuse(spark):
     lexicon = toxicity.LexiconAutomaton({"stupid": 1e-7}, {}, {"stupide"}, 1e-7)
     assert [lexicon.match(w)[1] for w in ("stupid", "stupld", "sstupid", "stupi", "stpd", "stupide", "other")] == [1.0, 0.6, 0.6, 0.6, 0.0, 0.0, 0.0]
