@@ -4,8 +4,9 @@ The lexicon holds words and word stems that labelled abusive documents use and
 others don't, each with its share of abusive uses. Its entries form a trie, and
 words are matched against the trie and the Levenshtein automata of its terms at
 once: a state is the set of trie nodes that a word's letters can reach with up
-to one edit. States and steps are worked out when first met and then reused.
-Misspelled forms that the labelled texts hold count by their own use there.
+to one edit. A stem matches as soon as the first letters of a word reach it.
+States and steps are worked out when first met and then reused. Misspelled forms
+that harmless labelled texts hold don't count.
 
 A match is evidence by how rarely as long a harmless text would hold it by
 chance. It is weighed by its context: within quotation marks or shortly after a
@@ -45,12 +46,17 @@ REPORTING = ["said", "says", "wrote", "writes", "quoted", "quote", "called", "wo
 class LexiconAutomaton:
     """The trie of the lexicon read with up to one edit."""
 
-    def __init__(self, words: dict[str, float], stems: dict[str, float], harmless: set[str], rare: float) -> None:
-        """``words`` and ``stems`` have each entry's share among the words of harmless texts, ``rare`` is that of a word never seen there."""
+    def __init__(self, words: dict[str, float], stems: dict[str, float], harmless: set[str], rare: float, near: dict[str, float] | None = None) -> None:
+        """``words`` and ``stems`` have each entry's share among the words of harmless texts, ``rare`` is that of a word never seen there.
+
+        ``near`` has the share of words that only look like an entry, ``rare`` by default.
+        """
+        self.near = near or {}
         self.words, self.stems, self.harmless, self.rare = words, stems, harmless, rare
         self.next: list[dict[str, int]] = [{}]
         self.ends: list[str | None] = [None]
-        for word in words:
+        self.stem_ends: dict[int, str] = {}
+        for word in (*words, *stems):
             node = 0
             for c in word:
                 if c not in self.next[node]:
@@ -58,9 +64,13 @@ class LexiconAutomaton:
                     self.next.append({})
                     self.ends.append(None)
                 node = self.next[node][c]
-            self.ends[node] = word
+            if word in words:
+                self.ends[node] = word
+            if word in stems:
+                self.stem_ends[node] = word
         self.states: dict[frozenset, int] = {}
         self.sets: list[frozenset] = []
+        self.reached: list[set[str]] = []  # the stems in each state
         self.steps: list[dict[str, int]] = []
         self.start = self._state({(0, 0)})
 
@@ -71,6 +81,7 @@ class LexiconAutomaton:
         if key not in self.states:
             self.states[key] = len(self.sets)
             self.sets.append(key)
+            self.reached.append({self.stem_ends[n] for n, _ in key if n in self.stem_ends})
             self.steps.append({})
         return self.states[key]
 
@@ -86,13 +97,14 @@ class LexiconAutomaton:
         return new
 
     def lookalikes(self, word: str) -> list[str]:
-        """Lexicon words within one edit of ``word``."""
-        state = self.start
+        """Lexicon words within one edit of ``word``, and stems within one edit of its first letters."""
+        state, stems = self.start, set()
         for c in word:
             state = self.steps[state][c] if c in self.steps[state] else self._step(state, c)
+            stems |= self.reached[state]
             if not self.sets[state]:
-                return []
-        return sorted({self.ends[n] for n, _ in self.sets[state] if self.ends[n]})
+                break
+        return sorted({self.ends[n] for n, _ in self.sets[state] if self.ends[n]} | stems)
 
     def match(self, word: str) -> tuple[float, float]:
         """The share of a match among harmless words and how much it counts; (0, 0) without a match."""
@@ -101,8 +113,8 @@ class LexiconAutomaton:
         stems = [self.stems[word[:n]] for n in STEM_LETTERS if n < len(word) and word[:n] in self.stems]
         if stems:
             return min(stems), 1.0
-        if len(word) >= FUZZY_LETTERS and word not in self.harmless and self.lookalikes(word):
-            return self.rare, MISSPELLED
+        if len(word) >= FUZZY_LETTERS and word not in self.harmless and (found := self.lookalikes(word)):
+            return max(self.near.get(entry, self.rare) for entry in found), MISSPELLED
         return 0.0, 0.0
 
 
@@ -144,6 +156,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> LexiconAutomaton:
     every = materialize(every.groupBy("word", "letters").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "word-counts")
     counts = every.where("letters = 0").drop("letters")
 
+    spread: dict[str, float] = {}  # the part of the texts in each entry's language
+
     def entries(table: DataFrame, precision: float) -> dict[str, float]:
         """The telling words or stems with their share among harmless words.
 
@@ -163,7 +177,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> LexiconAutomaton:
         telling = table.where((F.col("abusive") >= LEAST_USES) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("other"))) & clear)
         found = {r[0]: r[1:] for r in telling.orderBy(F.desc("toxic"), "word").limit(ENTRIES).select("word", "toxic", "other").collect()}
         longer = {w[:n] for w, (toxic, _) in found.items() for n in STEM_LETTERS if n < len(w) and w[:n] in found and toxic >= 0.8 * found[w[:n]][0]}
-        return {w: (other + 0.5) / size / min(1.0, toxic / abusive / MATCHES) for w, (toxic, other) in found.items() if w not in longer}
+        spread.update({w: min(1.0, toxic / abusive / MATCHES) for w, (toxic, _) in found.items()})
+        return {w: (other + 0.5) / size / spread[w] for w, (_, other) in found.items() if w not in longer}
 
     start = F.when(F.length("word") > F.col("n"), F.expr("substr(word, 1, n)"))
     stems = counts.select("*", F.explode(F.array(*map(F.lit, STEM_LETTERS))).alias("n")).select(start.alias("word"), "toxic", "other")
@@ -178,11 +193,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> LexiconAutomaton:
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield b.filter(pa.array([bare.match(w)[1] == MISSPELLED for w in b.column("word").to_pylist()], pa.bool_()))
+            found = [bare.lookalikes(w) if bare.match(w)[1] == MISSPELLED else [] for w in b.column("word").to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column("word"), b.column("other"), pa.array(found, pa.list_(pa.string()))], names=["word", "other", "entries"])
 
-    alike = counts.where("other > 0").mapInArrow(near, counts.schema)
+    alike = counts.where("other > 0").mapInArrow(near, "word string, other long, entries array<string>").where(F.size("entries") > 0)
+    alike = materialize(alike, "lookalikes")
     harmless = {r[0] for r in alike.orderBy(F.desc("other"), "word").limit(ENTRIES).select("word").collect()}
-    return LexiconAutomaton(words, stems, harmless, 0.5 / size)
+    # Words seen once are about as frequent as all those never seen, which nothing but their letters can tell from abuse.
+    unknown = F.when(F.col("other") == 1, 1).otherwise(0) + F.when(F.col("word").isin(list(harmless)), 0).otherwise(F.col("other"))
+    shares = alike.select(F.explode("entries").alias("entry"), unknown.alias("n")).groupBy("entry").agg(F.sum("n")).collect()
+    return LexiconAutomaton(words, stems, harmless, 0.5 / size, {entry: (n + 0.5) / size / spread[entry] for entry, n in shares})
 
 
 def score(docs: DataFrame, lexicon: LexiconAutomaton) -> DataFrame:

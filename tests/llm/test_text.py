@@ -143,6 +143,12 @@ def test_misspelled_and_quoted_abuse(spark):
     assert scores[0] > 0.9 > 0.3 > scores[1] and scores[2] == scores[3] == toxicity.BASE_SCORE
 
 
+def test_misspelled_stems_of_abuse():
+    lexicon = toxicity.LexiconAutomaton({}, {"grumbel": 1e-7}, {"grunbelig"}, 1e-7)
+    given = ("grumbelheit", "grumdelheit", "grmbelei", "grunbelig", "gromdelheit", "other")
+    assert [lexicon.match(w)[1] for w in given] == [1.0, 0.6, 0.6, 0.0, 0.0, 0.0]
+
+
 def test_rare_abuse_is_learned_and_one_odd_text_is_not(spark):
     """More labels must not push out a clear word that few abusive texts use."""
     rows = [(i, f"blorp {i}text again" + " zwick" * (i < 16), 1) for i in range(400)]
