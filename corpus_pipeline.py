@@ -9,6 +9,8 @@ texts on and accept further columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,9 @@ def drop_abusive(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    classes = near_duplicates.near_duplicate_classes(docs)
+    """Keep the document with the smallest id of each group of near copies, and all documents without words."""
+    worded = docs.where(F.col("text").rlike(rf"[^\s\p{{Z}}{re.escape(near_duplicates.MARKS)}]"))
+    classes = near_duplicates.near_duplicate_classes(worded)
     return _without(docs, classes.where("doc_id <> class_id"), "copies")
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ridelens.llm import byte_pairs, language_id, near_duplicates, packing, personal_data, repeated_text, toxicity
 
 DOCS = "doc_id long, text string, lang string"
@@ -76,6 +77,12 @@ def test_near_copies_share_a_class(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_documents_without_words_are_no_copies_in_the_pipeline(spark):
+    texts = [None, None, "", "", " \n", "***", "[...]", "a b", "A b."]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == list(range(8))
+
+
 def test_revisions_of_revisions_share_a_class(spark):
     """The last revision is similar to the one before, but not to the first text."""
     rows = []
