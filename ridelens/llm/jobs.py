@@ -80,11 +80,16 @@ def language_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
 
 
+def _spans_of_kind(kind: int) -> Column:
+    """How many base spans are of one kind. A further parameter of the lambda would get the span's place."""
+    return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much personal data of each kind every document holds, and where."""
     found = personal_data_spans.personal_spans(table(spark, tables_dir, "documents"))
     kinds = list(personal_data_spans.PATTERNS)
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(kinds)]
+    counts = [_spans_of_kind(i).alias(f"n_{k}") for i, k in enumerate(kinds)]
     every = F.array_sort(F.concat("base", "added"))
     return found.select(
         "doc_id", *counts, F.sha2(personal_data_spans.span_text(F.col("base")), 256).alias("base_sha256"),
