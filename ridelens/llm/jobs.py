@@ -8,15 +8,17 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_pairs, language_id, largest_products, nearest_vectors, packing, repeated_text, toxicity, web_archives
+from ridelens.llm import byte_pairs, language_id, largest_products, nearest_vectors, packing, repeated_text, token_files, toxicity, web_archives
 from ridelens.llm import near_duplicates as near_duplicate
 from ridelens.llm import personal_data as personal_data_spans
-from ridelens.storage import run_location
+from ridelens.llm import vector_codes as codes
+from ridelens.storage import materialize, run_location
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 CLOSING_ID = 2
+STORED_END_ID = 1
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -119,3 +121,19 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five largest whole-number products of every fiftieth vector."""
     return largest_products.largest_products(table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0, 5)
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents into compressed files and read every document back."""
+    folder = run_location(spark, "tokens")
+    index = token_files.write_tokens(table(spark, tables_dir, "documents"), folder, vocabulary(WORD_VOCABULARY), STORED_END_ID)
+    return token_files.read_tokens(index, folder).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A short code for every vector, with the error it makes, alone and over all vectors of its label."""
+    found, books = codes.vector_codes(table(spark, tables_dir, "embeddings"))
+    found = materialize(found, "vector-codes")
+    totals = materialize(found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    joined = found.join(totals, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
