@@ -18,7 +18,7 @@ data is reducing the new file, which reads only that file's rows.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +27,10 @@ from pyspark.sql import types as T
 from ridelens import constants as C
 from ridelens.operators import cube as cube_ops
 from ridelens.sources.tables import Tables
+from ridelens.sources.trips import scan_trips
 from ridelens.storage import materialize, read_table, run_location
 
+
 class FileLedgerStore:
     """A stored aggregate updated one source file at a time, with an applied-file ledger."""
 
@@ -102,22 +104,34 @@ def file_order(trips: DataFrame) -> list[str]:
     return names
 
 
-def apply_files(
-    store: FileLedgerStore, trips: DataFrame, partial_of: Callable[[DataFrame], DataFrame], repeat_last: bool = True
-) -> DataFrame:
-    """Apply each file of ``trips`` in name order (and the last once more) and return the stored table.
+Reader = Callable[[Sequence[str]], DataFrame]
+
+
+def table_source(trips: DataFrame) -> tuple[list[str], Reader]:
+    """The names of all files whose rows are in ``trips``, and a reader for the rows of some of them."""
+    return file_order(trips), lambda chosen: trips.filter(F.col("source_file").isin(*chosen))
+
+
+def trip_source(t: Tables) -> tuple[list[str], Reader]:
+    """The same for a tables folder. Published files are listed by name, and only the chosen ones are read."""
+    files = t.trip_files()
+    if files is None:
+        return table_source(t.trips())
+    return list(files), lambda chosen: scan_trips(t.spark, [files[n] for n in chosen], name_from_path=True)
+
+
+def apply_new(store: FileLedgerStore, names: Sequence[str], read: Reader, partial_of: Callable[[DataFrame], DataFrame], repeat_last: bool = True) -> DataFrame:
+    """Apply each file of ``names`` in order (and the last once more) and return the stored table.
 
     ``partial_of`` reduces trip rows to a partial aggregate that keeps
     ``source_file`` as its leading key. Files the ledger does not hold yet are reduced in one scan, grouped by
     source file as well as by key, and that small per-file table is stored;
     each application then merges one file's rows of it into the stored table.
     """
-    names = file_order(trips)
     pending = [n for n in names if n not in store.applied()]
     if pending:
-        fresh = trips.filter(F.col("source_file").isin(*pending))
-        partials = materialize(partial_of(fresh), "file_partials")
-        order = pending + names[-1:] if repeat_last else pending
+        partials = materialize(partial_of(read(pending)), "file_partials")
+        order = [*pending, *names[-1:]] if repeat_last else pending
         for name in order:
             part = partials.filter(F.col("source_file") == name).drop("source_file")
             store.apply(name, part)
@@ -127,6 +141,13 @@ def apply_files(
     return out
 
 
+def apply_files(
+    store: FileLedgerStore, trips: DataFrame, partial_of: Callable[[DataFrame], DataFrame], repeat_last: bool = True
+) -> DataFrame:
+    """Apply the files whose rows are in ``trips``, as :func:`apply_new` does."""
+    return apply_new(store, *table_source(trips), partial_of, repeat_last)
+
+
 def cube_store(spark: SparkSession, root: str) -> FileLedgerStore:
     """A ledger store holding the hourly cube."""
     return FileLedgerStore(spark, root, cube_ops.merge_cubes)
@@ -151,7 +172,7 @@ def cube_monthly_upsert(spark: SparkSession, tables_dir: str, store_root: str |
     t = Tables(spark, tables_dir)
     zones = t.zones()
     store = cube_store(spark, store_root or run_location(spark, "trip_cube_store"))
-    return apply_files(store, t.trips(), lambda rows: cube_ops.trip_cube(rows, zones, by=("source_file",)))
+    return apply_new(store, *trip_source(t), lambda rows: cube_ops.trip_cube(rows, zones, by=("source_file",)))
 
 
 def zone_summary_upsert(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -162,9 +183,8 @@ def zone_summary_upsert(spark: SparkSession, tables_dir: str, store_root: str |
     t = Tables(spark, tables_dir)
     zones = t.zones()
     store = zone_summary_store(spark, store_root or run_location(spark, "zone_summary_store"), zones)
-    trips = t.trips().select("hvfhs_license_num", "PULocationID", "source_file")
 
     def partial(rows: DataFrame) -> DataFrame:
         return cube_ops.name_zones(cube_ops.zone_counts(rows, by=("source_file",)), zones)
 
-    return apply_files(store, trips, partial)
+    return apply_new(store, *trip_source(t), partial)

@@ -111,9 +111,8 @@ def trip_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None
 
 def duplicate_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trip file: rows that exactly repeat another row of the trip table."""
-    t = Tables(spark, tables_dir)
     # Every stored column takes part in the comparison, not only the declared ones.
-    return quality.duplicate_report(spark.read.parquet(t.path("fhvhv_trips")))
+    return quality.duplicate_report(Tables(spark, tables_dir).stored_trips())
 
 
 def fare_per_mile_capped(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,6 +77,17 @@ class Tables:
         """Whether the trip files lack the name column, as published monthly files do; their own names then fill it."""
         return "source_file" not in self.spark.read.parquet(self.path(TRIPS)).columns
 
+    def trip_files(self) -> dict[str, str] | None:
+        """Name and path of every published trip file, or None if the trips are one table with a name column."""
+        return trips.trip_files(self.spark, self.path(TRIPS)) if self._unnamed() else None
+
+    def stored_trips(self) -> DataFrame:
+        """Trip rows with every stored column, and the name of their file."""
+        if not self._unnamed():
+            return self.spark.read.parquet(self.path(TRIPS))
+        published = self.spark.read.option("mergeSchema", True).parquet(self.path(TRIPS))
+        return published.withColumn("source_file", trips.file_name())
+
     def raw_trips(self) -> DataFrame:
         """Trip rows as stored, NaN kept."""
         return trips.read_trip_files(self.spark, self.path(TRIPS), self._unnamed())

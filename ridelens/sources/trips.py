@@ -56,6 +56,18 @@ def file_name(c: str = "_metadata.file_path"):
     return F.regexp_extract(F.col(c), r"([^/]+)$", 1)
 
 
+def trip_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name and path of every Parquet file in ``folder``, in name order; only the folder is read."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder).select("path")
+    return dict(sorted((r.path.rpartition("/")[2], r.path) for r in listed.collect()))
+
+
+def missing_columns(spark: SparkSession, path: str) -> str:
+    """The used trip columns that a file lacks, joined by commas; only the file's schema is read."""
+    held = spark.read.parquet(path).columns
+    return ",".join(c for c in TRIP_COLUMNS if c not in held)
+
+
 def read_trip_files(spark: SparkSession, path: str | Sequence[str], name_from_path: bool = False) -> DataFrame:
     """Raw trip rows with the declared schema, values untouched (NaN kept).
 
