@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens import constants as C
 from ridelens.functions.columns import dow_label, week_start
 from ridelens.functions.fit import line_fit_aggs
+from ridelens.functions.regression import factor_rows, fit_factors
 from ridelens.operators.operations import rank_within
 from ridelens.operators.period import in_span, period_row
 
@@ -250,7 +249,6 @@ def weather_gaps(weather: DataFrame, period: DataFrame) -> DataFrame:
     return out.filter(~F.col("has_row") | F.col("missing_precip") | F.col("missing_temp") | F.col("missing_snow"))
 
 
-
 DRIVERS = ("temp_c", "precip_mm", "snow_cm", "holiday", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 
@@ -258,37 +256,10 @@ def driver_model(days: DataFrame, holidays: DataFrame) -> DataFrame:
     """One least-squares fit of daily rides on weather, holidays and weekdays together, a row per factor.
 
     Each coefficient holds with the other factors equal; Monday is the base of the
-    weekdays. No rows when the days can't tell the factors apart. One task fits
-    the model: there is one row per calendar day, however many trips there are.
+    weekdays. No rows when the days can't tell the factors apart.
     """
     dates = holidays.select(F.col("date").alias("request_date"), F.lit(1.0).alias("holiday")).distinct()
     full = days.dropna(subset=["temp_c", "precip_mm", "snow_cm"]).join(dates, "request_date", "left").fillna(0.0, ["holiday"])
     weekdays = [(F.col("dow") == d).cast("double").alias(d) for d in DRIVERS[4:]]
-    rows = full.select(F.col("trips").cast("double").alias("trips"), *DRIVERS[:4], *weekdays)
-
-    def fit(table: pd.DataFrame) -> pd.DataFrame:
-        y = table["trips"].to_numpy()
-        x = np.column_stack([np.ones(len(y)), table[list(DRIVERS)].to_numpy()])
-        size = np.linalg.norm(x, axis=0)
-        if len(y) <= x.shape[1] or not size.all() or np.linalg.matrix_rank(x / size) < x.shape[1]:
-            return pd.DataFrame(columns=["factor", "coefficient", "std_error", "t_value", "days", "r2"])
-        q, r = np.linalg.qr(x / size)
-        inverse = np.linalg.inv(r)
-        coefficient = inverse @ (q.T @ y) / size
-        missed = y - x @ coefficient
-        missed[np.abs(missed) < 1e-10 * np.abs(y).max()] = 0.0  # rounding
-        sse = missed @ missed
-        error = np.sqrt(sse / (len(y) - len(size)) * (inverse**2).sum(axis=1)) / size
-        spread = ((y - y.mean()) ** 2).sum()
-        return pd.DataFrame(
-            {
-                "factor": ["intercept", *DRIVERS],
-                "coefficient": coefficient,
-                "std_error": error,
-                "t_value": [c / e if e else None for c, e in zip(coefficient, error)],
-                "days": len(y),
-                "r2": 1 - sse / spread if y.min() < y.max() else None,
-            }
-        )
-
-    return rows.groupBy().applyInPandas(fit, "factor string, coefficient double, std_error double, t_value double, days long, r2 double")
+    fit = fit_factors(full.select("trips", *DRIVERS[:4], *weekdays), "trips", DRIVERS)
+    return factor_rows(fit, DRIVERS).withColumnRenamed("n", "days")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens import constants as C
-from ridelens.operators import demand, market, operations, trend
+from ridelens.operators import demand, forecast, market, operations, trend
 from ridelens.operators.cube import zone_daily_cube as zone_daily_cube_op
 from ridelens.plans.workspace import Workspace
 
@@ -367,6 +367,12 @@ def search_effect(spark: SparkSession, tables_dir: str, ws: Workspace | None = N
     return demand.search_effect(demand.weekly_search_rides(demand.weekly_rides(ws.scope(boroughs=ALL)), ws.tables.search()))
 
 
+def hourly_demand_forecast(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Focus rides forecast per borough and hour for the next seven days, and for the last seven as a test."""
+    ws = _ws(spark, tables_dir, ws)
+    return forecast.hourly_forecast(ws.cube(), ws.period(), ws.tables.weather(), ws.tables.holidays())
+
+
 def demand_driver_model(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """What drives daily focus rides: weather, holidays and weekday, each with the others held equal."""
     ws = _ws(spark, tables_dir, ws)
