@@ -12,10 +12,14 @@
    bucket, all members are compared with a pivot on their exact shingles, never
    with each other. Members that aren't similar to it are compared with four
    further pivots, then sixteen, until none is left.
+   A text leaves early once too many of its shingles are in no other text that
+   is left: whatever the others hold, none can then be similar to it. So a large
+   group of loosely similar texts isn't compared pair by pair.
 4. Linked documents form classes, named by their smallest id. A text that a pivot
    took can also be similar to one that the pivot didn't take. By the triangle
-   inequality, such a text is at most 0.2 further from the pivot than the first,
-   so these pairs are few. Those of different classes are compared as well.
+   inequality, such a text is at most 0.2 further from the pivot than the first.
+   Those of different classes are compared as well, unless the text's own
+   shingles rule that out.
 
 Words are compared in lower case without surrounding punctuation. A text of
 fewer than five words is one shingle. Texts without words, nulls included, are
@@ -30,7 +34,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.components import connected
@@ -42,6 +46,7 @@ SIMILARITY = 0.8
 REACH = 1 - SIMILARITY + 1e-9  # how much the similarities of two similar texts to a third can differ
 BANDS, BAND_ROWS = 21, 6
 COORDINATES = BANDS * BAND_ROWS
+PARITY_WORDS = 4  # 64 bits each
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’…–—¿¡"
 
 
@@ -136,7 +141,11 @@ def sign(docs: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """(id, sorted distinct shingles) of every document."""
+    """(id, sorted distinct shingles, parity) of every document.
+
+    Every shingle flips one bit of ``parity``. Two texts thus differ in at least
+    as many shingles as bits.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -145,10 +154,16 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             found, text = found[order], text[order]
             new = np.concatenate(([True], (found[1:] != found[:-1]) | (text[1:] != text[:-1]))) if len(found) else np.zeros(0, bool)
             ends = np.searchsorted(text[new], np.arange(part.num_rows + 1))
-            sets = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found[new].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column("id"), sets], names=["id", "shingles"])
+            found = found[new]
+            sets = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found.view(np.int64)))
+            word, bit = found % np.uint64(PARITY_WORDS), np.uint64(1) << (found >> np.uint64(58))
+            parity, filled = np.zeros((part.num_rows, PARITY_WORDS), np.uint64), ends[1:] > ends[:-1]
+            for w in range(PARITY_WORDS if len(found) else 0):
+                parity[filled, w] = np.bitwise_xor.reduceat(np.where(word == w, bit, 0), ends[:-1][filled])
+            bits = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * PARITY_WORDS), pa.array(parity.view(np.int64).ravel()))
+            yield pa.RecordBatch.from_arrays([part.column("id"), sets, bits], names=["id", "shingles", "parity"])
 
-    return docs.mapInArrow(run, "id long, shingles array<long>")
+    return docs.mapInArrow(run, "id long, shingles array<long>, parity array<long>")
 
 
 def near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -160,6 +175,27 @@ def near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= SIMILARITY - REACH)
 
 
+def common_shingles(ids: DataFrame, sets: DataFrame) -> DataFrame:
+    """(id, size, common, parity) of each text in ``ids``: its shingles, and those that another of these texts holds too."""
+    texts = sets.join(ids.distinct(), "id", "left_semi")
+    holders = texts.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("texts"))
+    own = holders.where("texts = 1").groupBy("id").agg(F.count("*").alias("own"))
+    texts = texts.select("id", F.size("shingles").alias("size"), "parity").join(own, "id", "left")
+    return texts.select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"), "parity")
+
+
+def may_be_similar(least: str) -> Column:
+    """Whether a text of ``size`` shingles, ``common`` of them shared, can be similar to one of at least ``least`` shingles."""
+    return F.col("common") / (F.col("size") + F.greatest(F.col(least) - F.col("common"), F.lit(0))) >= SIMILARITY
+
+
+def with_possible_partners(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``members`` (key, id) that may be similar to another one in their bucket."""
+    sized = members.join(materialize(common_shingles(members.select("id"), sets), "common-shingles"), "id")
+    least = sized.groupBy("key").agg(F.min("size").alias("least"))
+    return sized.join(least, "key").where(may_be_similar("least")).select("key", "id")
+
+
 def compared_with_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b, similarity) of near pairs of a pivot and a member of its bucket; ``members`` has (key, id).
 
@@ -186,6 +222,7 @@ def compared_with_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
         matched = compared.join(similar, ["a", "b"], "left")
         unlike = matched.groupBy("key", "id").agg(F.count("similar").alias("similar")).where("similar = 0").select("key", "id")
         members = materialize(unlike.join(pivots.withColumnRenamed("pivot", "id"), ["key", "id"], "left_anti"), "unlike-members")
+        members = materialize(with_possible_partners(members, sets), "unlike-members")
         count *= 4
 
 
@@ -196,7 +233,14 @@ def links_past_pivots(near: DataFrame, classes: DataFrame, sets: DataFrame) -> D
     left = around.where(F.col("similarity") < SIMILARITY).join(classes, "id", "left")
     left = left.join(classes.toDF("pivot", "pivot_class"), "pivot").where(F.coalesce("class_id", "id") != F.col("pivot_class"))
     left = materialize(left.select("pivot", "id", "similarity"), "left-members")
-    pairs = left.join(taken, "pivot").where(F.col("closer") - F.col("similarity") <= REACH)
+    taken = taken.join(left.select("pivot").distinct(), "pivot", "left_semi")
+    sizes = materialize(common_shingles(left.select("id").union(taken.select("taken")), sets), "common-shingles")
+    taken = materialize(taken.join(sizes.toDF("taken", "taken_size", "taken_common", "taken_parity"), "taken"), "taken-members")
+    least = taken.groupBy("pivot").agg(F.min("taken_size").alias("least"))
+    left = left.join(sizes, "id").join(least, "pivot").where(may_be_similar("least"))
+    bits = sum((F.bit_count(F.col("parity")[w].bitwiseXOR(F.col("taken_parity")[w])) for w in range(PARITY_WORDS)), F.lit(0))
+    close = bits <= (F.col("size") + F.col("taken_size")) * ((1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9)
+    pairs = left.join(taken, "pivot").where((F.col("closer") - F.col("similarity") <= REACH) & close)
     pairs = materialize(pairs.select(F.least("id", "taken").alias("a"), F.greatest("id", "taken").alias("b")).distinct(), "pairs-past-pivots")
     return materialize(near_pairs(pairs, sets).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "links-past-pivots")
 
