@@ -251,10 +251,12 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     signed = materialize(sign(docs), "signatures")
     copies = signed.groupBy("words_a", "words_b").agg(F.min("id").alias("first"))
     first = signed.join(copies, ["words_a", "words_b"]).where(F.col("id") == F.col("first"))
-    entries = first.select("id", F.explode("keys").alias("key")).distinct()
-    shared = entries.groupBy("key").count().where("count > 1").select("key")
-    members = materialize(entries.join(shared, "key").select("key", "id"), "buckets")
-    sets = materialize(shingle_sets(docs.join(members.select("id").distinct(), "id", "left_semi")).dropDuplicates(["id"]), "shingles")
+    entries = first.select("id", F.explode("keys").alias("key"))
+    # Few keys are shared, and few texts share one. Both are stored first, so that Spark knows it and moves neither all keys nor all texts.
+    shared = entries.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least <> most").select("key")
+    members = materialize(entries.join(materialize(shared, "shared-keys"), "key").select("key", "id").distinct(), "buckets")
+    ids = materialize(members.select("id").distinct(), "bucket-texts")
+    sets = materialize(shingle_sets(docs.join(ids, "id", "left_semi")).dropDuplicates(["id"]), "shingles")
     near = compared_with_pivots(members, sets)
     classes = materialize(connected(near.where(F.col("similarity") >= SIMILARITY).select("a", "b")), "pivot-classes")
     more = links_past_pivots(near, classes, sets)
