@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens import constants as C
-from ridelens.operators import demand, forecast, market, operations, trend
+from ridelens.operators import demand, forecast, market, operations, summaries, trend
 from ridelens.operators.cube import zone_daily_cube as zone_daily_cube_op
+from ridelens.operators.period import period_row
 from ridelens.plans.workspace import Workspace
+from ridelens.storage import store_table, table_location
 
 ALL = None  # every borough label
 
@@ -367,6 +369,19 @@ def search_effect(spark: SparkSession, tables_dir: str, ws: Workspace | None = N
     return demand.search_effect(demand.weekly_search_rides(demand.weekly_rides(ws.scope(boroughs=ALL)), ws.tables.search()))
 
 
+def rolling_fares_and_routes(spark: SparkSession, tables_dir: str, ws: Workspace | None = None, out: str | None = None) -> DataFrame:
+    """Median fare, high fare and routes over the four weeks that end on each date, per borough and provider.
+
+    The daily summaries are stored first (at ``out``), and answer for any other run of days as well.
+    """
+    ws = _ws(spark, tables_dir, ws)
+    daily = summaries.daily_summaries(ws.tables.route_fares(), ws.tables.zones())
+    stored = store_table(daily, out or table_location(spark, tables_dir, "daily_summaries"))
+    p = period_row(ws.period())
+    found = summaries.rolling(stored).filter(F.col("date").between(F.date_add(p["min_date"], 27), p["max_date"]))
+    return summaries.fares_and_routes(found)
+
+
 def hourly_demand_forecast(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Focus rides forecast per borough and hour for the next seven days, and for the last seven as a test."""
     ws = _ws(spark, tables_dir, ws)
