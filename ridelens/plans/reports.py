@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens import constants as C
-from ridelens.operators import demand, forecast, market, operations, summaries, trend
+from ridelens.operators import demand, forecast, market, operations, summaries, trend, weather_history
 from ridelens.operators.cube import zone_daily_cube as zone_daily_cube_op
 from ridelens.operators.period import period_row
 from ridelens.plans.workspace import Workspace
@@ -307,6 +307,12 @@ def daily_weather_rides(spark: SparkSession, tables_dir: str, ws: Workspace | No
     return _rides_weather(_ws(spark, tables_dir, ws))
 
 
+def weather_effect_history(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """The weather findings as they stood each time weather was saved."""
+    ws = _ws(spark, tables_dir, ws)
+    return weather_history.effect_history(_daily(ws), ws.tables.weather_responses(), ws.period())
+
+
 def weather_gaps(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Reporting days whose weather is missing or incomplete."""
     ws = _ws(spark, tables_dir, ws)

@@ -110,11 +110,10 @@ def read_zone_shapes(spark: SparkSession, path: str) -> DataFrame:
     return shapes_table(features)
 
 
-def weather_daily(responses: DataFrame) -> DataFrame:
-    """Flatten saved daily weather responses to one row per date.
+def weather_values(responses: DataFrame) -> DataFrame:
+    """(fetched_at, date, v) of every date in every saved response; ``v`` holds precip_mm, temp_c and snow_cm.
 
-    Element i of each list in ``daily`` belongs to ``time[i]``. A date found in
-    several responses takes all three values from the latest ``fetched_at``.
+    Element i of each list in ``daily`` belongs to ``time[i]``.
     """
     rows = responses.select(
         "fetched_at",
@@ -135,10 +134,29 @@ def weather_daily(responses: DataFrame) -> DataFrame:
             nan_to_null("snowfall_sum").alias("snow_cm"),
         ).alias("v"),
     )
-    latest = rows.filter(F.col("date").isNotNull()).groupBy("date").agg(F.max_by("v", "fetched_at").alias("v"))
+    return rows.filter(F.col("date").isNotNull())
+
+
+def weather_daily(responses: DataFrame) -> DataFrame:
+    """Flatten saved daily weather responses to one row per date.
+
+    A date found in several responses takes all three values from the latest ``fetched_at``.
+    """
+    latest = weather_values(responses).groupBy("date").agg(F.max_by("v", "fetched_at").alias("v"))
     return latest.select("date", "v.precip_mm", "v.temp_c", "v.snow_cm")
 
 
+def read_weather_responses(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+    """(fetched_at, daily) of the saved responses, from the sources that :func:`read_weather` takes."""
+    if not _is_text(path, ".json"):
+        return spark.read.parquet(path).select("fetched_at", "daily")
+    reader = spark.read.schema(WEATHER_RESPONSE_SCHEMA)
+    if not json_lines:
+        reader = reader.option("multiLine", True)
+    saved = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return reader.json(path).select(F.coalesce("fetched_at", saved).alias("fetched_at"), "daily")
+
+
 def read_weather(
     spark: SparkSession, path: str, json_lines: bool = False, start: str | None = None, end: str | None = None
 ) -> DataFrame:
@@ -150,15 +168,7 @@ def read_weather(
     its file's modification time. ``start`` and ``end`` ('YYYY-MM-DD',
     inclusive) limit the dates returned.
     """
-    if _is_text(path, ".json"):
-        reader = spark.read.schema(WEATHER_RESPONSE_SCHEMA)
-        if not json_lines:
-            reader = reader.option("multiLine", True)
-        raw = reader.json(path)
-        saved = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-        responses = raw.select(F.coalesce("fetched_at", saved).alias("fetched_at"), "daily")
-    else:
-        responses = spark.read.parquet(path).select("fetched_at", "daily")
+    responses = read_weather_responses(spark, path, json_lines)
     days = weather_daily(responses)
     if start is not None:
         days = days.filter(F.col("date") >= F.to_date(F.lit(start)))

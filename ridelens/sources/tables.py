@@ -128,6 +128,11 @@ class Tables:
     def weather(self) -> DataFrame:
         return _optional(self.spark, lambda: dimensions.read_weather(self.spark, self.path(WEATHER)), WEATHER_TABLE_SCHEMA)
 
+    def weather_responses(self) -> DataFrame:
+        """The saved weather responses themselves, for their history."""
+        schema = T.StructType([T.StructField("fetched_at", T.TimestampNTZType()), dimensions.WEATHER_RESPONSE_SCHEMA["daily"]])
+        return _optional(self.spark, lambda: dimensions.read_weather_responses(self.spark, self.path(WEATHER)), schema)
+
     def search(self) -> DataFrame:
         return _optional(
             self.spark, lambda: dimensions.read_search_interest(self.spark, self.path(SEARCH)), SEARCH_TABLE_SCHEMA
