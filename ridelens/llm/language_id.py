@@ -20,13 +20,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.text_batches import hash_strings, mix, string_bytes, text_slices, word_pool
 
-#: Documents of each language that the model learns from, at most, and their greatest length.
-SAMPLE_PER_LANGUAGE, SAMPLE_CHARACTERS = 250, 32_000
+#: Different texts of each language that the model learns from, at most. Of a text with more
+#: characters than ``SAMPLE_PIECES`` pieces, so many pieces from all over it are used.
+SAMPLE_PER_LANGUAGE, SAMPLE_PIECES, PIECE_CHARACTERS = 250, 16, 2_000
 CHAIN, TABLE_BITS, PASSES, RATE, DECAY = 48, 18, 4, 0.3, 1e-4
 UNKNOWN = "und"
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "0123456789«»“”„‘’…–—。"
@@ -168,13 +169,22 @@ def label_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(run, "id long, lang_pred string, score double")
 
 
+def labelled_sample(known: DataFrame) -> DataFrame:
+    """(text, lang) of a bounded number of texts per language; ``known`` has (text, lang)."""
+    known = known.where("lang IS NOT NULL AND text IS NOT NULL").withColumn("digest", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("digest")
+    ranked = known.select("lang", "digest").distinct().withColumn("rank", F.row_number().over(order))
+    chosen = ranked.where(F.col("rank") <= SAMPLE_PER_LANGUAGE).drop("rank")
+    texts = known.join(chosen, ["lang", "digest"]).dropDuplicates(["lang", "digest"])
+    apart = (F.length("text") - PIECE_CHARACTERS) / (SAMPLE_PIECES - 1)
+    pieces = [F.substring("text", (apart * i).cast("int") + 1, F.lit(PIECE_CHARACTERS)) for i in range(SAMPLE_PIECES)]
+    long = F.length("text") > SAMPLE_PIECES * PIECE_CHARACTERS
+    return texts.select(F.when(long, F.concat_ws(" ", *pieces)).otherwise(F.col("text")).alias("text"), "lang")
+
+
 def predict_language(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """(doc_id, lang_pred, score) of every document, learned from ``known`` documents (doc_id, text, lang)."""
-    known = known.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & (F.length(text) <= SAMPLE_CHARACTERS))
-    sample = None
-    for value in sorted(r[0] for r in known.select(lang).distinct().collect()):
-        part = known.where(F.col(lang) == value).orderBy(F.xxhash64(doc_id), doc_id).limit(SAMPLE_PER_LANGUAGE)
-        sample = part if sample is None else sample.union(part)
-    rows = sample.select(text, lang).collect() if sample is not None else []
-    model = learn([r[0] for r in rows], [r[1] for r in rows]) if rows else LanguageModel([UNKNOWN], np.zeros((1 << TABLE_BITS, 1), np.float32), np.zeros((1, 1), np.float32))
+    """(doc_id, lang_pred, score) of every document, learned from ``known`` documents (text, lang)."""
+    sample = labelled_sample(known.select(F.col(text).alias("text"), F.col(lang).alias("lang")))
+    rows = sorted((r.lang, r.text) for r in sample.collect())
+    model = learn([r[1] for r in rows], [r[0] for r in rows]) if rows else LanguageModel([UNKNOWN], np.zeros((1 << TABLE_BITS, 1), np.float32), np.zeros((1, 1), np.float32))
     return label_documents(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")), model).withColumnRenamed("id", doc_id)

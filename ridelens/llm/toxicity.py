@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from ridelens.llm.text_batches import text_slices, word_pool
 from ridelens.storage import materialize
 
-#: Labelled documents that the lexicon is learned from, at most, and the most entries it may hold.
-LABELLED, ENTRIES = 20_000, 5_000
+#: Labelled documents that the lexicon is learned from, at most. Their words bound the size of the lexicon.
+LABELLED = 20_000
 #: An entry occurs in so many abusive documents at least, and mostly there.
 LEAST_USES, LEAST_PRECISION, STEM_PRECISION = 4, 0.9, 0.6
 #: Letters of a stem, and how many words an abusive stem has at least.
 STEM_LETTERS, STEM_WORDS = (3, 4, 5, 6, 7, 8), 5
-FUZZY_LETTERS = 5  # shorter words must match exactly
+FUZZY_LETTERS = 5  # shorter words and stems must match exactly
 WINDOW, QUOTED, MISSPELLED = 6, 0.2, 0.6
 #: Matches that an abusive document has, about; the odds of abuse before any evidence; the score without a match.
 MATCHES, PRIOR_ODDS, BASE_SCORE, REJECT = 2.0, 0.1, 0.02, 0.3
@@ -70,7 +70,7 @@ class LexiconAutomaton:
                 self.stem_ends[node] = word
         self.states: dict[frozenset, int] = {}
         self.sets: list[frozenset] = []
-        self.reached: list[set[str]] = []  # the stems in each state
+        self.reached: list[set[str]] = []  # the stems in each state that may be misspelled
         self.steps: list[dict[str, int]] = []
         self.start = self._state({(0, 0)})
 
@@ -81,7 +81,8 @@ class LexiconAutomaton:
         if key not in self.states:
             self.states[key] = len(self.sets)
             self.sets.append(key)
-            self.reached.append({self.stem_ends[n] for n, _ in key if n in self.stem_ends})
+            stems = {self.stem_ends[n] for n, _ in key if n in self.stem_ends}
+            self.reached.append({s for s in stems if len(s) >= FUZZY_LETTERS})
             self.steps.append({})
         return self.states[key]
 
@@ -175,7 +176,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> LexiconAutomaton:
         surprise = share * F.ln(share / usual) + F.when(share < 1, (1 - share) * F.ln((1 - share) / (1 - usual))).otherwise(0.0)
         clear = (share > usual) & (F.col("texts") * surprise >= np.log(max(table.count(), 1)).item())
         telling = table.where((F.col("abusive") >= LEAST_USES) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("other"))) & clear)
-        found = {r[0]: r[1:] for r in telling.orderBy(F.desc("toxic"), "word").limit(ENTRIES).select("word", "toxic", "other").collect()}
+        found = {r[0]: r[1:] for r in telling.select("word", "toxic", "other").collect()}
         longer = {w[:n] for w, (toxic, _) in found.items() for n in STEM_LETTERS if n < len(w) and w[:n] in found and toxic >= 0.8 * found[w[:n]][0]}
         spread.update({w: min(1.0, toxic / abusive / MATCHES) for w, (toxic, _) in found.items()})
         return {w: (other + 0.5) / size / spread[w] for w, (_, other) in found.items() if w not in longer}
@@ -198,9 +199,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> LexiconAutomaton:
 
     alike = counts.where("other > 0").mapInArrow(near, "word string, other long, entries array<string>").where(F.size("entries") > 0)
     alike = materialize(alike, "lookalikes")
-    harmless = {r[0] for r in alike.orderBy(F.desc("other"), "word").limit(ENTRIES).select("word").collect()}
+    harmless = {r[0] for r in alike.select("word").collect()}
     # Words seen once are about as frequent as all those never seen, which nothing but their letters can tell from abuse.
-    unknown = F.when(F.col("other") == 1, 1).otherwise(0) + F.when(F.col("word").isin(list(harmless)), 0).otherwise(F.col("other"))
+    unknown = F.when(F.col("other") == 1, 1).otherwise(0)
     shares = alike.select(F.explode("entries").alias("entry"), unknown.alias("n")).groupBy("entry").agg(F.sum("n")).collect()
     return LexiconAutomaton(words, stems, harmless, 0.5 / size, {entry: (n + 0.5) / size / spread[entry] for entry, n in shares})
 

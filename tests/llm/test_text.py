@@ -176,3 +176,18 @@ def test_languages_of_held_out_and_switched_texts(spark):
     assert all(got[i] == lang for i, _, lang in rows) and got[100] == got[101] == "und"
 
 
+
+
+def test_a_language_with_long_texts_only_is_learned(spark):
+    rng = random.Random(6)
+    french, english = ("le chat une maison les enfants bonne nuit".split(), "the cat a house these children good night".split())
+    rows = [(i, " ".join(rng.choices(english, k=30)), "en") for i in range(20)] + [(50 + i, " ".join(rng.choices(french, k=9000)), "fr") for i in range(3)]
+    docs = spark.createDataFrame([*rows, *rows[:5], (99, "bonne nuit les enfants", None)], DOCS)
+    assert max(len(r[0]) for r in language_id.labelled_sample(docs).collect()) < 33_000
+    got = {r.doc_id: r.lang_pred for r in language_id.predict_language(docs, docs).collect()}
+    assert got == {**{i: lang for i, _, lang in rows}, 99: "fr"}
+
+
+def test_short_stems_must_match_exactly():
+    lexicon = toxicity.LexiconAutomaton({}, {"abr": 1e-7, "grumbel": 1e-7}, set(), 1e-7)
+    assert [lexicon.match(w)[1] for w in ("abrupt", "about", "branch", "arrive", "grumpelig")] == [1.0, 0.0, 0.0, 0.0, 0.6]
