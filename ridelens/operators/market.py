@@ -197,6 +197,12 @@ def zone_weekly_share(trips: DataFrame, focus: str = C.FOCUS, rival: str = C.RIV
     return z.withColumn("focus_pct", ratio("focus_trips", "total", 100.0))
 
 
+def zone_daily_rides(trips: DataFrame, provider: str = C.FOCUS) -> DataFrame:
+    """One provider's rides per pickup zone and request date, from raw trips."""
+    own = _zone_trips(trips).filter(F.col("provider") == provider)
+    return own.groupBy("PULocationID", F.col("request_date").alias("date")).agg(F.count(F.lit(1)).alias("rides"))
+
+
 def zone_change(trips: DataFrame, period: DataFrame) -> DataFrame:
     """Trips per pickup zone and provider in the current and previous window.
 

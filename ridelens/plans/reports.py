@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens import constants as C
-from ridelens.operators import demand, forecast, market, operations, summaries, trend, weather_history
+from ridelens.operators import breaks, demand, forecast, market, operations, smoothing, summaries, trend, weather_history
 from ridelens.operators.cube import zone_daily_cube as zone_daily_cube_op
 from ridelens.operators.period import period_row
 from ridelens.plans.workspace import Workspace
@@ -291,6 +291,18 @@ def zone_change(spark: SparkSession, tables_dir: str, ws: Workspace | None = Non
     return market.zone_change(ws.tables.trips(), ws.period())
 
 
+def share_breaks(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """When the focus share of a pickup zone's rides moved to a lasting new level, and by how much."""
+    found = breaks.level_breaks(zone_weekly_share(spark, tables_dir, ws), "PULocationID", "focus_pct")
+    return found.withColumnsRenamed({"mean": "mean_pct", "change": "change_pp"})
+
+
+def unusual_zone_days(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Days on which a pickup zone had far more or fewer focus rides than its recent level and weekly rhythm foretold."""
+    ws = _ws(spark, tables_dir, ws)
+    return smoothing.unusual_days(market.zone_daily_rides(ws.tables.trip_flows()), ws.period(), "PULocationID")
+
+
 # ---- demand drivers: every borough label, focus provider ------------------------
 
 
