@@ -20,7 +20,7 @@ from ridelens.storage import materialize
 
 def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     """``docs`` without those in ``ids``, which are stored first so that Spark knows their size."""
-    return docs.join(materialize(ids.select("doc_id"), name), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(materialize(ids.select("doc_id"), name), "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def _counted(docs: DataFrame) -> DataFrame:

@@ -229,19 +229,21 @@ def span_text(spans: Column) -> Column:
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every piece of personal data in ``text`` replaced by its kind in brackets."""
-    columns = docs.columns
-    cases = with_cases(with_matches(docs.select(F.coalesce(F.col(text), F.lit("")).alias("_text")), "_text", {"local": LOCAL_PHONE}), "_text")
-    model = learn_phone_model(materialize(cases.select("_cases").where(F.size("_cases") > 0), "phone-cases"))
+    rows = docs.select(F.struct("*").alias("row"))  # so no column's name can clash
+    rows = rows.select("row", F.col("row").getField(text).alias("_text"))
+    cases = with_cases(with_matches(rows.select(F.coalesce("_text", F.lit("")).alias("_text")), "_text", {"local": LOCAL_PHONE}), "_text")
+    # Stored whole: a filter on the cases would repeat the pattern searches.
+    model = learn_phone_model(materialize(cases.select("_cases"), "phone-cases"))
 
     def replaced(name: str, accept: Callable[[Column, Column], Column]) -> Column:
         match, gap = F.col(f"_m_{name}"), F.col(f"_g_{name}")
         mark = "[PHONE]" if name == "local" else f"[{name.upper()}]"
         pieces = F.zip_with(match, F.slice(gap, 1, F.size(match)), lambda m, g: F.concat(g, F.when(accept(m, g), mark).otherwise(m)))
-        return F.when(F.size(match) > 0, F.concat(F.array_join(pieces, ""), F.element_at(gap, -1))).otherwise(F.col(text))
+        return F.when(F.size(match) > 0, F.concat(F.array_join(pieces, ""), F.element_at(gap, -1))).otherwise(F.col("_text"))
 
     checks = {k: (lambda m, g, k=k: passes(k, m)) for k in ("phone", "card", "ip", "email")}
     checks["local"] = lambda m, g: model.accepts(feature_bits(m, g))
     for name, accept in checks.items():
-        docs = with_matches(docs, text, {name: PATTERNS.get(name, LOCAL_PHONE)})
-        docs = docs.withColumn(text, replaced(name, accept)).select(*columns)
-    return docs
+        rows = with_matches(rows, "_text", {name: PATTERNS.get(name, LOCAL_PHONE)})
+        rows = rows.withColumn("_text", replaced(name, accept)).select("row", "_text")
+    return rows.select(*((F.col("_text") if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns))

@@ -191,3 +191,19 @@ def test_a_language_with_long_texts_only_is_learned(spark):
 def test_short_stems_must_match_exactly():
     lexicon = toxicity.LexiconAutomaton({}, {"abr": 1e-7, "grumbel": 1e-7}, set(), 1e-7)
     assert [lexicon.match(w)[1] for w in ("abrupt", "about", "branch", "arrive", "grumpelig")] == [1.0, 0.0, 0.0, 0.0, 0.6]
+
+
+def test_pipeline_stages_keep_all_columns_and_clean_documents(spark):
+    """Copies, repeats and personal data go; extra columns stay whatever their names. The address is made up for the test."""
+    passage, text = " ".join(words(41, 40)) + ".", " ".join(words(42, 200)) + "."
+    other = " ".join(words(43, 60)) + "."
+    texts = [f"Start. {passage}", f"{other}\n{passage}", text, text.upper(), None, "", "Write to ann@example.org now"]
+    docs = spark.createDataFrame([(i, t, None, i) for i, t in enumerate(texts)], "doc_id long, text string, lang string, `a.b` long")
+    docs = docs.selectExpr("*", "1 AS _digit", "2 AS _left", "3 AS _text", "4 AS row")
+    out = docs
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages, corpus_pipeline.redact_personal_data):
+        out = stage(spark, out, "")
+        assert out.columns == docs.columns
+    rows = {r.doc_id: r for r in out.collect()}
+    assert {i: r.text for i, r in rows.items()} == {0: texts[0], 1: other, 2: text, 4: None, 5: "", 6: "Write to [EMAIL] now"}
+    assert all((r["a.b"], r._digit, r._left, r._text, r.row) == (i, 1, 2, 3, 4) for i, r in rows.items())
