@@ -175,7 +175,8 @@ def labelled_sample(known: DataFrame) -> DataFrame:
     order = Window.partitionBy("lang").orderBy("digest")
     ranked = known.select("lang", "digest").distinct().withColumn("rank", F.row_number().over(order))
     chosen = ranked.where(F.col("rank") <= SAMPLE_PER_LANGUAGE).drop("rank")
-    texts = known.join(chosen, ["lang", "digest"]).dropDuplicates(["lang", "digest"])
+    # Two short columns of SAMPLE_PER_LANGUAGE rows per language, so the texts need no shuffle to meet them.
+    texts = known.join(F.broadcast(chosen), ["lang", "digest"]).dropDuplicates(["lang", "digest"])
     apart = (F.length("text") - PIECE_CHARACTERS) / (SAMPLE_PIECES - 1)
     pieces = [F.substring("text", (apart * i).cast("int") + 1, F.lit(PIECE_CHARACTERS)) for i in range(SAMPLE_PIECES)]
     long = F.length("text") > SAMPLE_PIECES * PIECE_CHARACTERS
