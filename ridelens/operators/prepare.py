@@ -75,3 +75,11 @@ def kept_trips(trips: DataFrame, mapping: Mapping[str, str] = C.PROVIDERS) -> Da
     """Tracked-provider trips with a request time, calendar fields and measures."""
     kept = decode_providers(trips, mapping).filter(F.col("request_datetime").isNotNull())
     return trip_measures(request_calendar(kept))
+
+
+def copies_together(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by all their columns, so that copies lie in one task before they are grouped.
+
+    Grouping whole rows where they are read would hold almost all rows of a task in memory, however few are copies.
+    """
+    return rows.repartition(*rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens import constants as C
-from ridelens.operators.prepare import attach_borough, decode_providers, provider_of, wait_seconds
+from ridelens.operators.prepare import attach_borough, copies_together, decode_providers, provider_of, wait_seconds
 from ridelens.operators.quantiles import DEFAULT_ACCURACY, approx_quantiles, cap_column, exact_percentile
 
 # Month of a trip file, from names ending in '_YYYY-MM.parquet'.
@@ -123,9 +123,9 @@ def duplicate_report(all_columns: DataFrame) -> DataFrame:
     """Per trip file: rows, distinct rows and extra copies of exactly repeated rows.
 
     Rows are compared on every column; NULL equals NULL and NaN equals NaN. One
-    scan and one shuffle of whole rows, after copies in the same task are folded.
+    scan and one shuffle of whole rows.
     """
-    groups = all_columns.groupBy(*all_columns.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = copies_together(all_columns).groupBy(*all_columns.columns).agg(F.count(F.lit(1)).alias("_copies"))
     counts = groups.groupBy("source_file").agg(
         F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import re
 
+import pytest
+
 from ridelens.operators.quality import duplicate_report
 from ridelens.plans import loads
 from tests.conftest import tables
@@ -46,3 +48,12 @@ def test_duplicates_take_one_scan_and_one_shuffle_of_rows(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*trip_miles", plan)) == 1
+
+
+@pytest.mark.parametrize("job", [loads.duplicate_trip_report])
+def test_whole_rows_are_not_held_where_they_are_read(spark, job):
+    """Between the scan of the trips and the first shuffle nothing is grouped."""
+    plan = job(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan parquet" in line and "trip_miles" in line)
+    shuffle = max(i for i, line in enumerate(plan[:scan]) if "Exchange hashpartitioning" in line)
+    assert not [line for line in plan[shuffle:scan] if "Aggregate" in line]
