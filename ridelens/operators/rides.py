@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.fit import finite
-from ridelens.operators.prepare import attach_borough, decode_providers
+from ridelens.operators.prepare import attach_borough, copies_together, decode_providers
 from ridelens.operators.quantiles import exact_percentile
 from ridelens.storage import materialize
 
@@ -76,7 +76,7 @@ def pooling_potential(all_columns: DataFrame, zones: DataFrame, minutes: int = 5
     """
     reach = minutes * 60 * SECOND
     rides = decode_providers(all_columns).dropna(subset=["request_datetime", "PULocationID", "DOLocationID"])
-    rides = rides.dropDuplicates(all_columns.columns)
+    rides = copies_together(rides).distinct()
     route = ["provider", "PULocationID", "DOLocationID"]
     shared = F.when(F.col("shared_match_flag") == "Y", 1).otherwise(0)
     moments = rides.groupBy(*route, _micros("request_datetime").alias("_first")).agg(F.count(F.lit(1)).alias("_n"), F.sum(shared).alias("_shared"))

@@ -50,7 +50,7 @@ def test_duplicates_take_one_scan_and_one_shuffle_of_rows(spark):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*trip_miles", plan)) == 1
 
 
-@pytest.mark.parametrize("job", [loads.duplicate_trip_report])
+@pytest.mark.parametrize("job", [loads.duplicate_trip_report, loads.pooling_potential])
 def test_whole_rows_are_not_held_where_they_are_read(spark, job):
     """Between the scan of the trips and the first shuffle nothing is grouped."""
     plan = job(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString().splitlines()
