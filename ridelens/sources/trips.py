@@ -53,7 +53,7 @@ def _paths(path: str | Sequence[str]) -> list[str]:
 
 def file_name(c: str = "_metadata.file_path"):
     """Base name of a file path column."""
-    return F.regexp_extract(F.col(c), r"([^/]+)$", 1)
+    return F.substring_index(F.col(c), "/", -1)
 
 
 def trip_files(spark: SparkSession, folder: str) -> dict[str, str]:

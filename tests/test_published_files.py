@@ -48,6 +48,13 @@ def test_each_file_reports_its_own_rows(spark, published):
     assert names == ["fhvhv_tripdata_2025-05.parquet", "fhvhv_tripdata_2025-06.parquet"]
 
 
+def test_file_names_are_cut_without_a_search(spark, published):
+    """A pattern would be tried at every character of the path, for every trip."""
+    trips = Tables(spark, published).trips().select("source_file")
+    assert "regexp" not in trips._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.source_file for r in trips.distinct().collect()} == {"fhvhv_tripdata_2025-05.parquet", "fhvhv_tripdata_2025-06.parquet"}
+
+
 def test_duplicates_of_published_files(spark, published):
     whole = {r.source_file: tuple(r) for r in loads.duplicate_trip_report(spark, tables("sf0.001")).collect()}
     got = loads.duplicate_trip_report(spark, published).collect()
