@@ -214,7 +214,9 @@ def encode_texts(vocabulary: PairVocabulary, texts: pa.StringArray) -> pa.ListAr
         parts = [np.array(own[i], np.int64) + 2 * size if i in own else codes[offsets[i] : offsets[i + 1]] for i in range(len(texts))]
         codes, offsets = np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
         uneven = list(seen)
-    used, codes = np.unique(codes, return_inverse=True)
+    held = np.zeros(codes.max(initial=-1) + 1, bool)
+    held[codes] = True
+    used, codes = np.flatnonzero(held), (np.cumsum(held, dtype=np.int32) - 1)[codes]
     names, cut = dict(vocabulary.special), word_tokens if vocabulary.marks_ends else PRE_TOKEN.findall
     entries = [plain[i] if i < size else " " + plain[i - size] if i < 2 * size else uneven[i - 2 * size] for i in used.tolist()]
     ids, starts = encode_pool(vocabulary, [[] if e in names else cut(e) for e in entries])

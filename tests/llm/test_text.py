@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,18 @@ def test_round_trip_and_empty_table(spark):
     assert byte_pairs.encode(docs.limit(0), vocab).count() == 0
 
 
+def test_encoding_holds_few_bytes_a_token():
+    """Executors run several encoders at once, so what each one holds beside its texts counts."""
+    vocab = byte_pairs.PairVocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = pa.array(["a few plain words " * 50_000] * 10)
+    tracemalloc.start()
+    try:
+        tokens = byte_pairs.encode_texts(vocab, texts)
+        assert tracemalloc.get_traced_memory()[1] < 30 * len(tokens.flatten())
+    finally:
+        tracemalloc.stop()
+
+
 def test_packing_covers_every_token_once(spark):
     vocab = byte_pairs.PairVocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [None, "", *(" ".join(words(i, 40 * i)) + "." for i in range(1, 30))]
