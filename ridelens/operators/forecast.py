@@ -104,5 +104,5 @@ def hourly_forecast(
         F.when(F.col("block") == 0, F.col("rides")).cast("bigint").alias("actual"),
         "typical",
         # Sums of fractions end in other digits when their parts arrive in another order, so the last ones are dropped.
-        F.round(F.greatest(F.col("expected") + F.coalesce(correction, F.lit(0.0)), F.lit(0.0)), 6).alias("forecast"),
+        F.round(F.greatest(F.col("expected") + F.coalesce(correction, F.lit(0.0)), F.lit(0.0)), 10).alias("forecast"),
     )
